@@ -8,7 +8,7 @@ generated by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdure.session import broadcast_if_small
@@ -109,22 +109,6 @@ def overviews(masked: DataFrame, meta: DataFrame, factors=OVERVIEW_FACTORS) -> D
     return out.select("scene_id", F.col("level").cast("int"), "ox", "oy", F.col("evi").cast("float"))
 
 
-def band_rows(pixels: DataFrame, meta: DataFrame) -> DataFrame:
-    """Pixels unpivoted to one row per (scene_id, band, px, py, count) with sensor band names."""
-    src = broadcast_if_small(meta.select("scene_id", "source"))
-    df = pixels.dropDuplicates(["scene_id", "px", "py"]).join(src, "scene_id")
-    parts = []
-    for source, mapping in BAND_OF_COLUMN.items():
-        entries = F.array(*[F.struct(F.lit(b).alias("band"), F.col(c).alias("count")) for c, b in mapping.items()])
-        parts.append(df.filter(F.col("source") == source)
-                     .select("scene_id", "source", "px", "py", F.explode(entries).alias("e")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("scene_id", "source", F.col("e.band").alias("band"), "px", "py",
-                      F.col("e.count").cast("int").alias("count"))
-
-
 def _stack_expr(stacks: dict, mcol: str):
     expr = None
     for source, names in stacks.items():
@@ -143,19 +127,23 @@ def stack_bands(bands: DataFrame) -> DataFrame:
                          _stack_expr(THERMAL_STACK, "m").alias("thermal"))
 
 
-def resample_nearest(band: DataFrame, src_res: float, dst_res: float, value_col: str = "value") -> DataFrame:
-    """Nearest-neighbour resampling of a raster from ``src_res`` to ``dst_res`` metres.
+def resample_nearest(band: DataFrame, src_res, dst_res) -> DataFrame:
+    """Nearest-neighbour resampling of rasters from ``src_res`` to ``dst_res`` metres.
 
-    Target index ``t`` samples source index ``floor((t + 0.5) * dst / src)``.
-    Each source pixel is sent to the target positions that sample it: none or
-    one when downsampling, a small block when upsampling.  Both axes use the
-    same exact integer ranges, so the result is one equi-join free explode.
+    Resolutions are numbers or columns (per-scene sizes).  Target index ``t``
+    samples source index ``floor((t + 0.5) * dst / src)``; each source pixel is
+    sent to the target positions that sample it: none or one when
+    downsampling, a small block when upsampling.  Both axes use the same exact
+    integer ranges, so the step is an explode with no join.
     """
-    r = float(dst_res) / float(src_res)
+    def col(v):
+        return v if isinstance(v, Column) else F.lit(float(v))
+
+    r = col(dst_res) / col(src_res)
 
     def targets(s):
-        lo = F.ceil(s / F.lit(r) - 0.5 - 1e-9)
-        hi = F.ceil((s + 1) / F.lit(r) - 0.5 - 1e-9) - 1
+        lo = F.ceil(s / r - 0.5 - 1e-9)
+        hi = F.ceil((s + 1) / r - 0.5 - 1e-9) - 1
         return F.when(hi >= lo, F.sequence(lo.cast("int"), hi.cast("int"))).otherwise(F.array().cast("array<int>"))
 
     out = band.select("*", F.explode(targets(F.col("px"))).alias("tx"))

@@ -48,3 +48,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, ``mapInPandas``).
+
+    Zips the installed package once per session and adds it with
+    ``addPyFile``, the same mechanism as ``--py-files`` at submit time.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    conf_key = "spark.verdure.shipped"
+    if spark.conf.get(conf_key, "false") == "true":
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="verdure-pkg-")
+    target = os.path.join(folder, "verdure.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(conf_key, "true")
