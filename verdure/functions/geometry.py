@@ -25,40 +25,40 @@ from pyspark.sql import functions as F
 
 SCALE = 1_000_000  # micro-degrees per degree
 
-_NUM = r"[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?"
-
-
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def _ring_points(ring_text: Column) -> Column:
-    coords = F.split(F.regexp_replace(ring_text, r"[()]", ""), r"\s*,\s*")
-    return F.transform(
-        F.filter(coords, lambda p: F.trim(p) != ""),
-        lambda p: F.struct(
-            F.round(F.split(F.trim(p), r"\s+")[0].cast("double") * SCALE).cast("long").alias("x"),
-            F.round(F.split(F.trim(p), r"\s+")[1].cast("double") * SCALE).cast("long").alias("y")))
+    """Vertices of one ring's text ``x y,x y,...`` (white space already normalised)."""
+    pts = F.filter(F.split(F.regexp_replace(ring_text, r"[()]", ""), ","), lambda p: p != "")
+    return F.transform(pts, lambda p: F.struct(
+        F.round(F.split(p, " ")[0].cast("double") * SCALE).cast("long").alias("x"),
+        F.round(F.split(p, " ")[1].cast("double") * SCALE).cast("long").alias("y")))
 
 
 def _part_rings(part_text: Column) -> Column:
-    return F.transform(F.split(part_text, r"\)\s*,\s*\("), _ring_points)
+    return F.transform(F.split(F.regexp_replace(part_text, r"^\(+|\)+$", ""), r"\),\("), _ring_points)
 
 
 def parse_wkt(wkt) -> Column:
-    """WKT POINT, POLYGON or MULTIPOLYGON text to parts of rings of integer vertices."""
-    w = F.trim(_c(wkt))
+    """WKT POINT, POLYGON or MULTIPOLYGON text to parts of rings of integer vertices.
+
+    White space is normalised once per row (single spaces, none next to
+    brackets and commas) so the splits inside the lambdas are plain literals.
+    """
+    w = F.regexp_replace(F.regexp_replace(F.trim(_c(wkt)), r"\s+", " "), r" ?([(),]) ?", "$1")
     kind = F.upper(F.regexp_extract(w, r"^([A-Za-z]+)", 1))
-    body = F.regexp_replace(w, r"^[A-Za-z]+\s*", "")
-    multi_parts = F.split(F.regexp_replace(body, r"^\(\s*|\s*\)$", ""), r"\)\s*\)\s*,\s*\(\s*\(")
+    body = F.regexp_replace(w, r"^[A-Za-z]+", "")
+    multi_parts = F.split(F.regexp_replace(body, r"^\(\(\(|\)\)\)$", ""), r"\)\),\(\(")
     return (F.when(kind == "POINT", F.array(F.array(_ring_points(body))))
             .when(kind == "POLYGON", F.array(_part_rings(body)))
             .when(kind == "MULTIPOLYGON", F.transform(multi_parts, _part_rings)))
 
 
-def bbox(rings) -> Column:
-    """Bounding box struct of a part's vertices."""
-    pts = F.flatten(_c(rings))
+def bbox(points) -> Column:
+    """Bounding box struct of a flat vertex array."""
+    pts = _c(points)
     xs = F.transform(pts, lambda p: p["x"])
     ys = F.transform(pts, lambda p: p["y"])
     return F.struct(F.array_min(xs).alias("x0"), F.array_min(ys).alias("y0"),

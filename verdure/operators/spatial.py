@@ -14,21 +14,23 @@ is never shuffled for the join and hot farming regions cause no skew.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdure.functions import geometry as G
 from verdure.operators import catalog as C
-from verdure.session import broadcast_if_small
+from verdure.session import BROADCAST_ROW_LIMIT
 
-CELL_DEGREES = 1.0
+CELL_DEGREES = 2.0
 
 
 def shape_parts(df: DataFrame, key_cols: list[str], wkt_col: str = "geom_wkt") -> DataFrame:
     """One row per polygon part: keys, part rings, segments and bounding box."""
     parsed = df.select(*key_cols, G.parse_wkt(wkt_col).alias("parts"))
     parts = parsed.select(*key_cols, F.explode("parts").alias("rings"))
-    return parts.select(*key_cols, "rings", G.segments("rings").alias("segs"), G.bbox("rings").alias("box"))
+    parts = parts.select(*key_cols, "rings", F.flatten("rings").alias("pts"))
+    return parts.select(*key_cols, "rings", G.segments("rings").alias("segs"), G.bbox("pts").alias("box"))
 
 
 def _cells(box_col: str, cell: int):
@@ -38,21 +40,36 @@ def _cells(box_col: str, cell: int):
     return F.flatten(F.transform(xs, lambda cx: F.transform(ys, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
 
 
+def shape_cells(df: DataFrame, keys: list[str], prefix: str, cell: int) -> DataFrame:
+    """Parts exploded to the grid cells their bounding boxes cover (``prefix`` names the columns)."""
+    p = shape_parts(df, keys).select(*keys, F.col("rings").alias(f"{prefix}_rings"),
+                                     F.col("segs").alias(f"{prefix}_segs"), F.col("box").alias(f"{prefix}_box"))
+    return p.select("*", F.explode(_cells(f"{prefix}_box", cell)).alias("cell"))
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a prepared side when a count proves it small; it is cached so the count is its only build."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
+
+
 def intersecting_pairs(left: DataFrame, left_keys: list[str], right: DataFrame, right_keys: list[str],
                        cell_degrees: float = CELL_DEGREES, broadcast_right: bool = True) -> DataFrame:
     """Distinct (left keys, right keys) of shapes that intersect.
 
-    ``left`` and ``right`` carry ``geom_wkt``; key names must differ between sides.
+    ``left`` and ``right`` carry ``geom_wkt``; key names must differ between
+    sides.  ``right`` is the fixed layer: broadcast when small enough,
+    otherwise both sides shuffle on the cell and adaptive execution splits
+    skewed cells.
     """
     cell = int(cell_degrees * G.SCALE)
-    lp = shape_parts(left, left_keys).select(*left_keys, F.col("rings").alias("l_rings"),
-                                             F.col("segs").alias("l_segs"), F.col("box").alias("l_box"))
-    rp = shape_parts(right, right_keys).select(*right_keys, F.col("rings").alias("r_rings"),
-                                               F.col("segs").alias("r_segs"), F.col("box").alias("r_box"))
-    lc = lp.select("*", F.explode(_cells("l_box", cell)).alias("cell"))
-    rc = rp.select("*", F.explode(_cells("r_box", cell)).alias("cell"))
+    lc = shape_cells(left, left_keys, "l", cell)
+    rc = shape_cells(right, right_keys, "r", cell)
     if broadcast_right:
-        rc = broadcast_if_small(rc)
+        rc = small_side(rc)
     j = lc.join(rc, "cell")
     lb, rb = F.col("l_box"), F.col("r_box")
     overlap = ((lb["x0"] <= rb["x1"]) & (rb["x0"] <= lb["x1"]) & (lb["y0"] <= rb["y1"]) & (rb["y0"] <= lb["y1"]))

@@ -20,19 +20,17 @@ METRES_PER_DEGREE = 111320.0
 
 def footprint(meta: DataFrame) -> DataFrame:
     """Per scene: the lon/lat box of the raster corners and the target step in degrees."""
-    zone = P.zone_of("epsg")
-    south = P.is_south("epsg")
-    corners = []
-    for i, j in ((0, 0), (1, 0), (0, 1), (1, 1)):
-        x = F.col("x0") + F.col("dx") * F.col("width") * i
-        y = F.col("y0") + F.col("dy") * F.col("height") * j
-        corners.append(P.inverse(x, y, zone, south))
-    lons = F.array(*[c["lon"] for c in corners])
-    lats = F.array(*[c["lat"] for c in corners])
-    step = F.abs(F.col("dx")) / METRES_PER_DEGREE
-    return meta.select("scene_id", "epsg", "x0", "dx", "y0", "dy", "width", "height",
-                       F.array_min(lons).alias("lon0"), F.array_max(lons).alias("lon1"),
-                       F.array_min(lats).alias("lat0"), F.array_max(lats).alias("lat1"), step.alias("step"))
+    corners = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (0, 1) for j in (0, 1)])
+    c = meta.select("scene_id", "epsg", "x0", "dx", "y0", "dy", "width", "height",
+                    P.zone_of("epsg").alias("zone"), P.is_south("epsg").alias("south"),
+                    F.explode(corners).alias("k"))
+    c = c.select("*", (F.col("x0") + F.col("dx") * F.col("width") * F.col("k.i")).alias("cx"),
+                 (F.col("y0") + F.col("dy") * F.col("height") * F.col("k.j")).alias("cy"))
+    c = P.inverse_df(c, "cx", "cy", "zone", "south", "clon", "clat")
+    keys = ["scene_id", "epsg", "x0", "dx", "y0", "dy", "width", "height"]
+    return c.groupBy(*keys).agg(F.min("clon").alias("lon0"), F.max("clon").alias("lon1"),
+                                F.min("clat").alias("lat0"), F.max("clat").alias("lat1")).withColumn(
+        "step", F.abs(F.col("dx")) / METRES_PER_DEGREE)
 
 
 def warp_to_wgs84(masked: DataFrame, meta: DataFrame, step_deg: float | None = None) -> DataFrame:
@@ -50,12 +48,14 @@ def warp_to_wgs84(masked: DataFrame, meta: DataFrame, step_deg: float | None = N
                    F.floor(F.col("lat1") / F.col("step")).cast("long").alias("gy1"))
     rows = fp.select("*", F.explode(F.sequence("gy0", "gy1")).alias("gy")).repartition("scene_id", "gy")
     grid = rows.select("*", F.explode(F.sequence("gx0", "gx1")).alias("gx"))
-    lon = (F.col("gx") + 0.5) * F.col("step")
-    lat = (F.col("gy") + 0.5) * F.col("step")
-    xy = P.forward(lon, lat, P.zone_of("epsg"), P.is_south("epsg"))
-    grid = grid.select("scene_id", "gx", "gy", lon.alias("lon"), lat.alias("lat"), "width", "height",
-                       F.floor((xy["x"] - F.col("x0")) / F.col("dx")).cast("int").alias("px"),
-                       F.floor((xy["y"] - F.col("y0")) / F.col("dy")).cast("int").alias("py"))
+    grid = grid.select("scene_id", "gx", "gy", "width", "height", "x0", "dx", "y0", "dy",
+                       ((F.col("gx") + 0.5) * F.col("step")).alias("lon"),
+                       ((F.col("gy") + 0.5) * F.col("step")).alias("lat"),
+                       P.zone_of("epsg").alias("zone"), P.is_south("epsg").alias("south"))
+    grid = P.forward_df(grid, "lon", "lat", "zone", "south")
+    grid = grid.select("scene_id", "gx", "gy", "lon", "lat", "width", "height",
+                       F.floor((F.col("utm_x") - F.col("x0")) / F.col("dx")).cast("int").alias("px"),
+                       F.floor((F.col("utm_y") - F.col("y0")) / F.col("dy")).cast("int").alias("py"))
     inside = (F.col("px") >= 0) & (F.col("py") >= 0) & (F.col("px") < F.col("width")) & (F.col("py") < F.col("height"))
     grid = grid.filter(inside)
     out = grid.join(masked.select("scene_id", "px", "py", "evi"), ["scene_id", "px", "py"], "left")
