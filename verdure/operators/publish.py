@@ -60,7 +60,7 @@ def publish_granules(masked: DataFrame, meta: DataFrame, run_day: dt.date, root:
     ledger_path = f"{store}/ledger"
     if _exists(spark, ledger_path):
         have = spark.read.parquet(ledger_path).select("scene_id", "location")
-        published = published.join(have, ["scene_id", "location"], "left_anti")
+        published = published.join(have, ["scene_id", "location"], "left_anti").select(*LEDGER_COLUMNS)
     published.write.mode("append").parquet(ledger_path)
     errors = summary.filter(F.col("pixel_rows") == 0).select(
         "scene_id", F.lit("scene has no pixel rows").alias("error"))
