@@ -73,7 +73,6 @@ def test_classifier_quality_law(spark, root):
 
 
 def test_shadow_matching_finds_the_displaced_object(spark):
-    import datetime as dt
     import math
     meta = spark.createDataFrame([("s", 30.0, 45.0, 90.0)], "scene_id string, dx double, sun_elevation double, "
                                  "sun_azimuth double")
@@ -86,4 +85,3 @@ def test_shadow_matching_finds_the_displaced_object(spark):
     rows = out.collect()
     assert {r.height_m for r in rows} == {1800.0}
     assert len(rows) == len(obj)
-    del dt

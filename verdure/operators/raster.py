@@ -8,8 +8,11 @@ generated by a single task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verdure.session import broadcast_if_small
 
@@ -48,12 +51,29 @@ def position_grid(meta: DataFrame, step: int = 1, partitions: int | None = None)
     return rows.select("scene_id", F.explode(F.sequence(F.lit(0), F.col("nx") - 1)).alias("x"), "y")
 
 
+BLOCK_SCHEMA = T.StructType([
+    T.StructField("scene_id", T.StringType()), T.StructField("bx", T.IntegerType()),
+    T.StructField("by", T.IntegerType()), T.StructField("cells", T.ArrayType(T.FloatType()))])
+
+
+def _assemble_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Scatter one block's cell values into a dense row-major array (NaN, then NULL, where absent)."""
+    n = int(pdf["bw"].iloc[0]) * int(pdf["bh"].iloc[0])
+    arr = np.full(n, np.nan, dtype=np.float32)
+    idx = (pdf["j"].to_numpy(np.int64) * int(pdf["bw"].iloc[0]) + pdf["i"].to_numpy(np.int64))
+    vals = pdf["evi"].to_numpy(np.float32, na_value=np.nan)
+    arr[idx] = vals
+    cells = [None if v != v else float(v) for v in arr.tolist()]
+    return pd.DataFrame({"scene_id": [pdf["scene_id"].iloc[0]], "bx": [int(pdf["bx"].iloc[0])],
+                         "by": [int(pdf["by"].iloc[0])], "cells": [cells]})
+
+
 def tile_blocks(masked: DataFrame, meta: DataFrame, size: int = TILE) -> DataFrame:
     """Cut each raster into ``size`` x ``size`` blocks of row-major cell arrays.
 
-    Cells are gathered per block (a bounded group of at most size**2 values),
-    placed by index through a map, and blocks without values are filled from
-    the block grid so that every block exists.
+    Cells are grouped per block (a bounded group of at most size**2 values)
+    and scattered into place with numpy; blocks without any pixel rows come
+    from the block grid as all-NULL arrays, so every block exists.
     """
     m = broadcast_if_small(meta.select("scene_id", "width", "height"))
     blocks = (meta.select("scene_id", "width", "height",
@@ -62,25 +82,20 @@ def tile_blocks(masked: DataFrame, meta: DataFrame, size: int = TILE) -> DataFra
               .select("scene_id", "bx", "by",
                       F.least(F.lit(size), F.col("width") - size * F.col("bx")).alias("block_width"),
                       F.least(F.lit(size), F.col("height") - size * F.col("by")).alias("block_height")))
+    bx = F.floor(F.col("px") / size).cast("int")
+    by = F.floor(F.col("py") / size).cast("int")
     cells = (masked.join(m, "scene_id")
              .filter((F.col("px") >= 0) & (F.col("py") >= 0) & (F.col("px") < F.col("width"))
                      & (F.col("py") < F.col("height")))
-             .select("scene_id", F.floor(F.col("px") / size).cast("int").alias("bx"),
-                     F.floor(F.col("py") / size).cast("int").alias("by"),
-                     (F.col("px") % size).alias("i"), (F.col("py") % size).alias("j"),
-                     F.least(F.lit(size), F.col("width") - size * F.floor(F.col("px") / size)).alias("bw"),
-                     "evi"))
-    filled = (cells.select("scene_id", "bx", "by",
-                           F.struct((F.col("j") * F.col("bw") + F.col("i")).alias("k"), F.col("evi").alias("v"))
-                           .alias("e"))
-              .groupBy("scene_id", "bx", "by").agg(F.map_from_entries(F.collect_list("e")).alias("m")))
+             .select("scene_id", bx.alias("bx"), by.alias("by"),
+                     (F.col("px") % size).cast("int").alias("i"), (F.col("py") % size).cast("int").alias("j"),
+                     F.least(F.lit(size), F.col("width") - size * bx).alias("bw"),
+                     F.least(F.lit(size), F.col("height") - size * by).alias("bh"),
+                     F.col("evi").cast("float").alias("evi")))
+    filled = cells.groupBy("scene_id", "bx", "by").applyInPandas(_assemble_block, BLOCK_SCHEMA)
     out = blocks.join(filled, ["scene_id", "bx", "by"], "left")
-    arr = F.transform(F.sequence(F.lit(0), F.col("block_width") * F.col("block_height") - 1),
-                      lambda k: F.try_element_at(F.col("m"), k))
-    out = out.withColumn("cells", F.when(F.col("m").isNull(),
-                                         F.array_repeat(F.lit(None).cast("float"),
-                                                        F.col("block_width") * F.col("block_height")))
-                         .otherwise(arr).cast("array<float>"))
+    empty = F.array_repeat(F.lit(None).cast("float"), F.col("block_width") * F.col("block_height"))
+    out = out.withColumn("cells", F.coalesce(F.col("cells"), empty))
     return out.select("scene_id", "bx", "by", "block_width", "block_height",
                       F.size(F.filter("cells", lambda x: x.isNotNull())).alias("valid_cells"), "cells")
 

@@ -34,7 +34,7 @@ def footprint(meta: DataFrame) -> DataFrame:
 
 
 def warp_to_wgs84(masked: DataFrame, meta: DataFrame, step_deg: float | None = None) -> DataFrame:
-    """(scene_id, gx, gy, lon, lat, evi) on the global grid; NULL where the source has no value.
+    """(scene_id, gx, gy, lon, lat, evi) on the global grid; NULL where the source value is masked.
 
     ``gx = floor(lon / step)``, ``gy = floor(lat / step)``; with ``step_deg``
     unset each scene uses its own pixel size converted at the equator.
@@ -53,12 +53,14 @@ def warp_to_wgs84(masked: DataFrame, meta: DataFrame, step_deg: float | None = N
                        ((F.col("gy") + 0.5) * F.col("step")).alias("lat"),
                        P.zone_of("epsg").alias("zone"), P.is_south("epsg").alias("south"))
     grid = P.forward_df(grid, "lon", "lat", "zone", "south")
-    grid = grid.select("scene_id", "gx", "gy", "lon", "lat", "width", "height",
-                       F.floor((F.col("utm_x") - F.col("x0")) / F.col("dx")).cast("int").alias("px"),
-                       F.floor((F.col("utm_y") - F.col("y0")) / F.col("dy")).cast("int").alias("py"))
-    inside = (F.col("px") >= 0) & (F.col("py") >= 0) & (F.col("px") < F.col("width")) & (F.col("py") < F.col("height"))
-    grid = grid.filter(inside)
-    out = grid.join(masked.select("scene_id", "px", "py", "evi"), ["scene_id", "px", "py"], "left")
+    # Non-nullable keys: no not-null filters are inferred and pushed below the projection,
+    # so the series is evaluated once per target pixel.
+    px = F.coalesce(F.floor((F.col("utm_x") - F.col("x0")) / F.col("dx")).cast("int"), F.lit(-1))
+    py = F.coalesce(F.floor((F.col("utm_y") - F.col("y0")) / F.col("dy")).cast("int"), F.lit(-1))
+    grid = grid.select("scene_id", "gx", "gy", "lon", "lat", px.alias("px"), py.alias("py"))
+    # Target pixels whose source pixel is outside the raster or absent find no partner and are dropped;
+    # masked source pixels come through with NULL.
+    out = grid.join(masked.select("scene_id", "px", "py", "evi"), ["scene_id", "px", "py"])
     return out.select("scene_id", "gx", "gy", "lon", "lat", "evi")
 
 
