@@ -90,3 +90,19 @@ def test_geotiff_round_trip(spark, masked):
     for r in meta.collect():
         assert (g[r.scene_id].width, g[r.scene_id].height, g[r.scene_id].epsg) == (r.width, r.height, r.epsg)
         assert (g[r.scene_id].x0, g[r.scene_id].dx, g[r.scene_id].dy) == (r.x0, r.dx, r.dy)
+
+
+def test_geographic_mosaic_takes_latest_valid(spark):
+    import datetime as dt
+
+    from verdure.operators import warp as W
+    warped = spark.createDataFrame(
+        [("a", 1, 1, 0.0, 0.0, 0.5), ("b", 1, 1, 0.0, 0.0, 0.7), ("c", 1, 1, 0.0, 0.0, None),
+         ("a", 2, 1, 0.0, 0.0, 0.1), ("b", 2, 1, 0.0, 0.0, None), ("d", 3, 3, 0.0, 0.0, 0.3),
+         ("e", 3, 3, 0.0, 0.0, 0.4)],
+        "scene_id string, gx long, gy long, lon double, lat double, evi float")
+    meta = spark.createDataFrame([("a", dt.datetime(2018, 1, 1)), ("b", dt.datetime(2018, 2, 1)),
+                                  ("c", dt.datetime(2018, 3, 1)), ("d", dt.datetime(2018, 5, 1)),
+                                  ("e", dt.datetime(2018, 5, 1))], "scene_id string, acquired_at timestamp_ntz")
+    got = {(r.gx, r.gy): (r.scene_id, round(r.evi, 3)) for r in W.geographic_mosaic(warped, meta).collect()}
+    assert got == {(1, 1): ("b", 0.7), (2, 1): ("a", 0.1), (3, 3): ("d", 0.3)}

@@ -54,7 +54,7 @@ def publish_granules(masked: DataFrame, meta: DataFrame, run_day: dt.date, root:
     summary = granule_summary(masked, meta, run_day, root)
     month = f"{run_day:%Y%m}"
     data = masked.withColumn("month", F.lit(month))
-    (data.repartition("scene_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (V.spread_by_block(data).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month", "scene_id").parquet(f"{store}/granules"))
     published = summary.filter(F.col("pixel_rows") > 0).select(*LEDGER_COLUMNS)
     ledger_path = f"{store}/ledger"
@@ -91,7 +91,7 @@ def merge_ledger(imported: DataFrame, published: DataFrame) -> DataFrame:
 
 def write_merged_ledger(merged: DataFrame, path: str) -> None:
     """Replace the merged ledger table (keyed by source and scene); rerunning gives the same table."""
-    merged.repartition("source").write.mode("overwrite").partitionBy("source").parquet(path)
+    merged.repartition("source", "scene_id").write.mode("overwrite").partitionBy("source").parquet(path)
 
 
 def imported_ledger(ledger: DataFrame) -> DataFrame:

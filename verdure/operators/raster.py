@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdure.session import broadcast_if_small
+from verdure.session import broadcast_if_small, ship_package
 
 TILE = 512
 OVERVIEW_FACTORS = (2, 4, 8, 16, 32)
@@ -75,6 +75,7 @@ def tile_blocks(masked: DataFrame, meta: DataFrame, size: int = TILE) -> DataFra
     and scattered into place with numpy; blocks without any pixel rows come
     from the block grid as all-NULL arrays, so every block exists.
     """
+    ship_package(masked.sparkSession)
     m = broadcast_if_small(meta.select("scene_id", "width", "height"))
     blocks = (meta.select("scene_id", "width", "height",
                           F.explode(F.sequence(F.lit(0), F.ceil(F.col("width") / size).cast("int") - 1)).alias("bx"))

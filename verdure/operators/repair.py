@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdure.functions import geometry as G
+from verdure.session import ship_package
 
 
 def _ring_invalid(r):
@@ -177,6 +178,7 @@ def _repair_series(wkts: pd.Series) -> pd.Series:
 
 def repair_geometries(aoi: DataFrame) -> DataFrame:
     """(aoi_id, geom_wkt, was_valid, repaired_wkt) with every shape as a valid multipolygon."""
+    ship_package(aoi.sparkSession)
     flagged = aoi.select("aoi_id", "geom_wkt", (~invalid_flag("geom_wkt")).alias("was_valid"))
     wrapped = F.regexp_replace(F.regexp_replace(F.trim("geom_wkt"), r"^POLYGON\s*", "MULTIPOLYGON("),
                                r"^(MULTIPOLYGON\(\(\(.*\)\)\))$", "$1")

@@ -61,9 +61,18 @@ def masked_evi(pixels: DataFrame, meta: DataFrame) -> DataFrame:
     return mask_range(apply_cloud_mask(pixels, meta))
 
 
+def spread_by_block(df: DataFrame, block: int = 512) -> DataFrame:
+    """Hash-partition pixel rows by scene and 512 x 512 block.
+
+    Writers partitioned by scene then get several tasks per large scene
+    (each writing its own files into the scene's folder) instead of one.
+    """
+    return df.repartition("scene_id", F.floor(F.col("px") / block), F.floor(F.col("py") / block))
+
+
 def write_masked_evi(masked: DataFrame, path: str) -> None:
     """Write the masked EVI table partitioned by scene (a rerun replaces it)."""
-    masked.repartition("scene_id").write.mode("overwrite").partitionBy("scene_id").parquet(path)
+    spread_by_block(masked).write.mode("overwrite").partitionBy("scene_id").parquet(path)
 
 
 def raster_stats(masked: DataFrame) -> DataFrame:

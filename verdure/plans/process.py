@@ -157,3 +157,18 @@ def write_geotiffs(spark: SparkSession, root: str) -> DataFrame:
     blocks = RA.tile_blocks(V.masked_evi(pixels, meta), meta)
     paths = V.granule_names(meta).select("scene_id", F.concat(F.lit(f"{store}/"), F.col("granule_name")).alias("path"))
     return GT.write_geotiffs(blocks, meta, paths)
+
+
+MOSAIC_STEP_DEG = SENTINEL_RESOLUTION / W.METRES_PER_DEGREE
+
+
+def mosaic_wgs84(spark: SparkSession, root: str) -> DataFrame:
+    """Latest valid EVI per cell of the global longitude/latitude grid, across all scenes and sensors.
+
+    Every scene is warped onto the same grid step (20 m at the equator), so
+    cells line up across Landsat and Sentinel-2 and the mosaic is one partial
+    aggregation keyed on the cell.
+    """
+    pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
+    warped = W.warp_to_wgs84(V.masked_evi(pixels, meta), meta, step_deg=MOSAIC_STEP_DEG)
+    return W.geographic_mosaic(warped, meta)

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from verdure.session import broadcast_if_small
+from verdure.session import broadcast_if_small, ship_package
 
 NODATA = -9999.0
 TILE = 512
@@ -144,6 +144,7 @@ def write_geotiffs(blocks: DataFrame, meta: DataFrame, paths: DataFrame) -> Data
     executors share.  The per-scene metadata rides along each block row
     (a size-checked broadcast join), so nothing passes through the driver.
     """
+    ship_package(blocks.sparkSession)
     m = meta.select("scene_id", *META_COLS).join(paths.select("scene_id", "path"), "scene_id")
     ordered = (blocks.join(broadcast_if_small(m), "scene_id")
                .repartition("scene_id").sortWithinPartitions("scene_id", "by", "bx"))
@@ -244,6 +245,7 @@ def read_rasters(spark: SparkSession, path_glob: str) -> tuple[DataFrame, DataFr
 
     One file is one row of ``binaryFile`` (up to 2 GB), decoded in executors.
     """
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
     decoded = files.mapInPandas(_decode_batches, BLOCK_SCHEMA)
     blocks = decoded.select("path", "bx", "by", "block_width", "block_height", "cells")
