@@ -28,7 +28,8 @@ CELL_DEGREES = 2.0
 def shape_parts(df: DataFrame, key_cols: list[str], wkt_col: str = "geom_wkt") -> DataFrame:
     """One row per polygon part: keys, part rings, segments and bounding box."""
     parsed = df.select(*key_cols, G.parse_wkt(wkt_col).alias("parts"))
-    parts = parsed.select(*key_cols, F.explode("parts").alias("rings"))
+    # explode_outer infers no size/not-null filter, so the parse is not copied below the projection.
+    parts = parsed.select(*key_cols, F.explode_outer("parts").alias("rings")).filter(F.col("rings").isNotNull())
     parts = parts.select(*key_cols, "rings", F.flatten("rings").alias("pts"))
     return parts.select(*key_cols, "rings", G.segments("rings").alias("segs"), G.bbox("pts").alias("box"))
 
