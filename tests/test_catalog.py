@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from pyspark.sql import functions as F
 
 from verdure.operators import catalog as C

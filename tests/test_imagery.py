@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 
 from verdure.plans import imagery as P
 

@@ -125,22 +125,28 @@ def overviews(masked: DataFrame, meta: DataFrame, factors=OVERVIEW_FACTORS) -> D
     return out.select("scene_id", F.col("level").cast("int"), "ox", "oy", F.col("evi").cast("float"))
 
 
-def _stack_expr(stacks: dict, mcol: str):
+ALL_BANDS = sorted({b for stacks in (REFLECTIVE_STACK, THERMAL_STACK) for names in stacks.values() for b in names})
+
+
+def _stack_expr(stacks: dict):
     expr = None
     for source, names in stacks.items():
-        arr = F.array(*[F.try_element_at(F.col(mcol), F.lit(n)) for n in names]) if names \
-            else F.array().cast("array<int>")
+        arr = F.array(*[F.col(f"`{n}`") for n in names]) if names else F.array().cast("array<int>")
         expr = (F.when(F.col("source") == source, arr) if expr is None
                 else expr.when(F.col("source") == source, arr))
     return expr.cast("array<int>")
 
 
 def stack_bands(bands: DataFrame) -> DataFrame:
-    """Align single-band rows of a scene into reflective and thermal stacks in sensor order."""
-    per_px = bands.groupBy("scene_id", "source", "px", "py").agg(
-        F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("m"))
-    return per_px.select("scene_id", "px", "py", _stack_expr(REFLECTIVE_STACK, "m").alias("reflective"),
-                         _stack_expr(THERMAL_STACK, "m").alias("thermal"))
+    """Align single-band rows of a scene into reflective and thermal stacks in sensor order.
+
+    A pivot over the known band names (a fixed-width, partially aggregated
+    buffer per pixel) puts each band in its own column; the stacks are then
+    arrays of those columns in the sensor's order, NULL where a band is absent.
+    """
+    per_px = bands.groupBy("scene_id", "source", "px", "py").pivot("band", ALL_BANDS).agg(F.first("count"))
+    return per_px.select("scene_id", "px", "py", _stack_expr(REFLECTIVE_STACK).alias("reflective"),
+                         _stack_expr(THERMAL_STACK).alias("thermal"))
 
 
 def resample_nearest(band: DataFrame, src_res, dst_res) -> DataFrame:
