@@ -1,7 +1,8 @@
 """The jobs with reference SQL also agree on the small tables with nulls, repeated rows and repeated keys."""
 
+import os
+
 import pytest
-from conftest import data_root
 from sqlcheck import assert_matches_sql
 
 from verdure.plans import catalog as C
@@ -25,5 +26,5 @@ PAIRS = [
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 def test_odd_tables(spark, job, sql):
-    root = data_root("odd")
+    root = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/odd"
     assert_matches_sql(job(spark, root), sql, root, digits=5)

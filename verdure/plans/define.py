@@ -17,7 +17,7 @@ from verdure.operators import catalog as C
 from verdure.operators import repair as RP
 from verdure.operators import spatial as SP
 from verdure.plans.catalog import END_DAY, START_DAY
-from verdure.session import broadcast_if_small
+from verdure.session import broadcast_if_small, cut_lineage
 from verdure.sources import scene_index as SI
 from verdure.sources.tables import read_table
 
@@ -31,7 +31,8 @@ def aoi_cells(fields: DataFrame, countries: DataFrame, grid: DataFrame, grid_key
     cells = SP.grid_for_aoi(aoi, grid, grid_keys)
     if points:
         cells = cells.unionByName(SP.grid_for_points(fields, grid)).distinct()
-    return cells
+    # At most one row per grid cell: materialise once, so the size check and the join reuse it.
+    return cut_lineage(cells)
 
 
 def define_image_set(source: str, index: DataFrame, fields: DataFrame, countries: DataFrame, grid: DataFrame,
