@@ -32,6 +32,7 @@ def test_list_objects_reads_names_and_sizes_only(spark):
 
 def test_granule_xml_sun_angles(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A granule metadata document made up for the test, cut down to the fields that are read.
     xml = ("<n1:Level-1C_Tile_ID><General_Info><TILE_ID>L1C_T38KQV_A013171_20180105T070251</TILE_ID>"
            "<SENSING_TIME>2018-01-05T07:02:51.123456Z</SENSING_TIME></General_Info><Geometric_Info><Tile_Angles>"
            "<Mean_Sun_Angle><ZENITH_ANGLE unit='deg'>30.5</ZENITH_ANGLE><AZIMUTH_ANGLE unit='deg'>110.25"
