@@ -69,3 +69,19 @@ def test_landsat_reflectance_uses_sun_elevation(spark):
     radiance = 3.342e-4 * 30000 + 0.1
     import math
     assert bt == pytest.approx(1321.08 / math.log(774.89 / radiance + 1) - 273.15)
+
+
+def test_pixel_angles_geometry(spark):
+    import math
+
+    from verdure.operators import radiometry as R
+    meta = spark.createDataFrame([("LC8", "l8", 11, 1, 32621, 0.0, 30.0, 0.0, -30.0, 35.0, 140.0, 2e-5, -0.1, 3.3e-4,
+                                   0.1, 774.89, 1321.08, 65535, dt.datetime(2018, 1, 1))], META)
+    pixels = spark.createDataFrame([("LC8", x, 0, 1, 1, 1, 1, 1, 1, 1, 1, 1) for x in range(11)], PIX)
+    rows = {r.px: r for r in R.pixel_angles(pixels, meta).collect()}
+    assert all(r.sun_zenith == pytest.approx(55.0) and r.sun_azimuth == 140.0 for r in rows.values())
+    vz = [rows[x].view_zenith for x in range(11)]
+    assert vz[5] == min(vz) and vz[0] > vz[2] > vz[4]
+    assert vz[0] == pytest.approx(vz[10])
+    assert vz[0] == pytest.approx(math.degrees(math.atan(5 * 30.0 / 705000.0)), rel=1e-9)
+    assert rows[0].view_azimuth == 270.0 and rows[10].view_azimuth == 90.0
