@@ -85,3 +85,15 @@ def test_shadow_matching_finds_the_displaced_object(spark):
     rows = out.collect()
     assert {r.height_m for r in rows} == {1800.0}
     assert len(rows) == len(obj)
+
+
+def test_computed_cloud_mask_invariants(spark, root):
+    pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
+    for kind, sources in (("landsat", ("l7", "l8")), ("sentinel", ("sentinel",))):
+        out = CL.cloud_mask(pixels, meta, kind)
+        ids = meta.filter(F.col("source").isin(*sources)).select("scene_id")
+        distinct = pixels.join(ids, "scene_id", "left_semi").select("scene_id", "px", "py").distinct()
+        assert out.count() == distinct.count() == out.select("scene_id", "px", "py").distinct().count()
+        assert {r.cloud_class for r in out.select("cloud_class").distinct().collect()} <= {0, 1, 2, 3, 4, 5}
+        fill = pixels.filter(F.col("blue") == 0).select("scene_id", "px", "py").distinct()
+        assert out.join(fill, ["scene_id", "px", "py"]).filter(F.col("cloud_class") != 0).count() == 0
