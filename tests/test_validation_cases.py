@@ -105,3 +105,18 @@ def test_classify_older_landsat7_names(spark):
     assert got["y/LC08_A_B8.TIF"] == ("B8", "pan", None, None)
     assert got["z/GRANULE/g/IMG_DATA/T1_B8A.jp2"] == ("B8A", "reflective", 9, None)
     assert "z/T1_B8A.jp2" not in got
+
+
+def test_run_lists_are_written_and_add_up(spark, listing):
+    import tempfile
+
+    from verdure.plans.validate import write_run_lists
+    from verdure.sources.manifests import read_manifest
+    lines, objects, full, _ = listing
+    checks = VAL.validate_run(lines, objects, "l8", "20190101")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_run_lists(checks, out, "l8", "20190101")
+    valid = {r.download_url for r in read_manifest(spark, f"{out}/valid/source=l8/run_day=20190101").collect()}
+    invalid = {r.download_url for r in read_manifest(spark, f"{out}/invalid/source=l8/run_day=20190101").collect()}
+    assert valid == {l8_url(full)} and not valid & invalid
+    assert len(valid) + len(invalid) == checks.count() == 3
