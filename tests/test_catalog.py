@@ -86,3 +86,29 @@ def test_raw_csv_index_read_by_position(spark, tmp_path):
     scenes = C.l8_scene_ids(df).select("scene_id").collect()[0][0]
     assert scenes == "l800700920180102"
     assert df.filter(F.col("download_url").isNotNull()).count() == 1
+
+
+def test_granule_name_examples(spark):
+    from verdure.functions import keys as K
+    df = spark.createDataFrame([("LC08_L1TP_139045_20170304_20170316_01_T1",
+                                 "S2A_MSIL1C_20180105T070251_N0206_R120_T38KQV_20180106T091500.SAFE",
+                                 "LE07_L1TP_210090_20170807_20170809_01_T1")], "l8 string, s2 string, l7 string")
+    r = df.select(K.granule_name("l8", "l8").alias("a"), K.granule_name("sentinel", "s2").alias("b"),
+                  K.granule_name("l7", "l7").alias("c")).collect()[0]
+    assert (r.a, r.b, r.c) == ("l813904520170304T000000_EVI.tif", "s2T38KQV20180105T000000_EVI.tif",
+                               "LE07_L1TP_210090_20170807_20170809_01_T1_EVI.tif")
+
+
+def test_ingest_writes_by_source_and_rerun_replaces(spark, root):
+    import os
+    import tempfile
+
+    from verdure.sources import scene_index as SI
+    scenes, quarantine = SI.ingest(P.read_indexes(spark, root))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    SI.write_scenes(scenes, quarantine, out)
+    SI.write_scenes(scenes, quarantine, out)
+    folders = sorted(n for n in os.listdir(f"{out}/scenes") if n.startswith("source="))
+    assert folders == ["source=l7", "source=l8", "source=sentinel"]
+    assert spark.read.parquet(f"{out}/scenes").count() == scenes.count()
+    assert quarantine.filter(F.col("reason").isNull()).count() == 0
