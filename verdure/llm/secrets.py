@@ -1,0 +1,187 @@
+"""Scan for credentials: known forms by pattern, unknown ones by the entropy of their characters.
+
+Patterns find assignments (``token = ...``), access keys and long hexadecimal strings.  Any other
+long string of letters and digits is a candidate for the entropy test: a window slides over it,
+symbol counts are updated for the character that enters and the one that leaves, and the part
+where Shannon entropy reaches the threshold of the string's character class is reported, unless
+an allow-list names its form as harmless.  Everything is built-in Spark SQL.
+
+Positions count Unicode code points from 0; ends are exclusive.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+MIN_ASSIGNED = 8
+# Spans of equal start are listed in this order.
+KINDS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
+
+WINDOW = 20
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+# Character classes: the symbols counted and the entropy in bits that a window must reach.
+HEX_SYMBOLS, HEX_BITS = "0123456789abcdef", 2.9
+MIXED_SYMBOLS, MIXED_BITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.6
+# Strings of these forms are identifiers, dates or placeholders rather than secrets.
+ALLOWED = [
+    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    r"(?i)example|placeholder|0123456789|abcdefghij",
+    r"^[A-Za-z]+([-_/][A-Za-z]+)*[-_/]?[0-9]{1,8}$",
+]
+
+MARK, STAND_IN = "\x01", "\x02"
+SPAN = "struct<start:int,end:int,text:string>"
+
+
+def matches(text: Column, pattern: str, accept=None) -> Column:
+    """Positions and texts of the leftmost non-overlapping matches of ``pattern``.
+
+    Each match is set between marks, and the text is cut at the marks: every second piece is
+    a match and the lengths add up to its position.  A mark in the text itself is first
+    replaced by another control character, which no pattern contains.
+    """
+    clean = F.replace(text, F.lit(MARK), F.lit(STAND_IN))
+    pieces = F.when(clean.rlike(pattern), F.split(F.regexp_replace(clean, F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK))
+    ok = accept or (lambda piece: F.lit(True))
+    found = F.aggregate(
+        pieces,
+        F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(f"array<{SPAN}>").alias("found")),
+        lambda s, piece: F.struct(
+            (s["at"] + F.length(piece)).alias("at"),
+            (~s["inside"]).alias("inside"),
+            F.when(
+                s["inside"] & ok(piece),
+                F.array_append(s["found"], F.struct(s["at"].alias("start"), (s["at"] + F.length(piece)).alias("end"), piece.alias("text"))),
+            ).otherwise(s["found"]).alias("found"),
+        ),
+        lambda s: s["found"],
+    )
+    return F.coalesce(found, F.array().cast(f"array<{SPAN}>"))
+
+
+def dense_part(candidate: Column) -> Column:
+    """First and last position of the windows with high entropy, as a struct; its fields are null if there is none.
+
+    With counts c of the symbols in a window of W characters, the entropy is
+    log2(W) - sum(c * log2(c)) / W.  Only two counts change per step, and so do two terms.
+    """
+    is_hex = candidate.rlike("^[0-9a-f]+$")
+    symbols = F.when(is_hex, HEX_SYMBOLS).otherwise(MIXED_SYMBOLS)
+    bits = F.when(is_hex, HEX_BITS).otherwise(MIXED_BITS)
+    term = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
+    codes = F.transform(F.array_remove(F.split(candidate, ""), ""), lambda c: F.position(c, symbols) - 1)
+
+    def enter_and_leave(s: Column, pair: Column) -> Column:
+        """Count the entering symbol, then discount the leaving one (-1: none yet)."""
+        new, old = pair["new"], pair["old"]
+        counts = F.transform(s["counts"], lambda c, i: c + F.when(i == new, 1).otherwise(0) - F.when(i == old, 1).otherwise(0))
+        grown = F.get(s["counts"], new)
+        before = F.get(s["counts"], old) + F.when(new == old, 1).otherwise(0)
+        change = F.get(term, grown + 1) - F.get(term, grown)
+        change = change + F.when(old >= 0, F.get(term, before - 1) - F.get(term, before)).otherwise(0.0)
+        return F.struct(counts.alias("counts"), (s["total"] + change).alias("total"), (s["at"] + 1).alias("at"), s["first"].alias("first"), s["last"].alias("last"))
+
+    def note(s: Column) -> Column:
+        dense = (s["at"] >= WINDOW) & (math.log2(WINDOW) - s["total"] / WINDOW >= bits)
+        return F.struct(
+            s["counts"].alias("counts"),
+            s["total"].alias("total"),
+            s["at"].alias("at"),
+            F.when(dense & s["first"].isNull(), s["at"] - WINDOW).otherwise(s["first"]).alias("first"),
+            F.when(dense, s["at"]).otherwise(s["last"]).alias("last"),
+        )
+
+    none = F.lit(None).cast("int")
+    start = F.struct(
+        F.array_repeat(F.lit(0), F.length(symbols)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("at"), none.alias("first"), none.alias("last")
+    )
+    pairs = F.transform(codes, lambda c, i: F.struct(c.alias("new"), F.coalesce(F.get(codes, i - WINDOW), F.lit(-1)).alias("old")))
+    step = lambda s, pair: F.element_at(F.transform(F.array(enter_and_leave(s, pair)), note), 1)
+    return F.aggregate(pairs, start, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+
+
+def entropy_spans(text: Column) -> Column:
+    """Dense parts of candidate strings that no allow-list form covers."""
+    harmless = lambda c: F.exists(F.array(*map(F.lit, ALLOWED)), lambda form: F.regexp(c, form))
+    tested = F.transform(
+        F.filter(matches(text, CANDIDATE), lambda c: ~harmless(c["text"])),
+        lambda c: F.struct(c["start"].alias("at"), dense_part(c["text"]).alias("part")),
+    )
+    return F.transform(
+        F.filter(tested, lambda c: c["part"]["first"].isNotNull()),
+        lambda c: F.struct((c["at"] + c["part"]["first"]).alias("start"), (c["at"] + c["part"]["last"]).alias("end")),
+    )
+
+
+def with_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row per document: the input row as ``row`` and its ``secrets``.
+
+    ``secrets`` is an array of (start, rank, end, kind), sorted by position, then in the order
+    assign, access, hex, entropy.  An entropy span inside a pattern's span is left out, as it
+    finds nothing new.  A null text has no secrets.
+    """
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    accept = {"assign": lambda piece: F.length(F.regexp_extract(piece, ASSIGN, 2)) >= MIN_ASSIGNED}
+    ranked = lambda spans, rank, kind: F.transform(
+        spans, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"))
+    )
+    known = F.concat(*[ranked(matches(text, pattern, accept.get(kind)), rank, kind) for rank, (kind, pattern) in enumerate(KINDS.items())])
+    return (
+        docs.select(F.struct("*").alias("row"))
+        .withColumn("_known", known)
+        .withColumn("_dense", ranked(entropy_spans(text), len(KINDS), "entropy"))
+        .withColumn("_new", F.filter("_dense", lambda d: ~F.exists("_known", lambda k: (k["start"] <= d["start"]) & (k["end"] >= d["end"]))))
+        .select("row", F.sort_array(F.concat("_known", "_new")).alias("secrets"))
+    )
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_report(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Counts per known form, a digest of the known spans and all spans of every document."""
+    known = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return with_secrets(docs).select(
+        f"row.{id_col}",
+        *map(count, [*KINDS, "entropy"]),
+        F.sha2(span_list(known).cast("binary"), 256).alias("base_sha256"),
+        span_list(F.col("secrets")).alias("spans"),
+    )
+
+
+def redact(docs: DataFrame, text_col: str = "text", placeholder: str = "[SECRET]") -> DataFrame:
+    """The documents with each secret replaced by ``placeholder``; all rows and columns stay.
+
+    Overlapping spans get one placeholder.  A column ``n_chars`` of the input follows the new text.
+    """
+    text = F.col("row")[text_col]
+    merged = F.aggregate(
+        "secrets",
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
+        lambda s, x: F.struct(
+            F.greatest(s["at"], x["end"]).alias("at"),
+            F.when(
+                (x["start"] >= s["at"]),
+                F.concat(s["parts"], F.array(F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(placeholder))),
+            ).otherwise(s["parts"]).alias("parts"),
+        ),
+        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))),
+    )
+    clean = F.when(F.size("secrets") > 0, merged).otherwise(text)
+    columns = [F.col("row")[c].alias(c) for c in docs.columns]
+    out = with_secrets(docs, text_col).withColumn("_clean", clean)
+    for i, name in enumerate(docs.columns):
+        if name == text_col:
+            columns[i] = F.col("_clean").alias(name)
+        elif name == "n_chars":
+            kind = docs.schema[name].dataType
+            columns[i] = F.when(F.size("secrets") > 0, F.length("_clean").cast(kind)).otherwise(F.col("row")[name]).alias(name)
+    return out.select(columns)
