@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdure.llm import quality, secrets
+from verdure.llm import quality, secrets, simhash
 from verdure.sources.tables import read_table
 
 
@@ -16,3 +16,8 @@ def quality_rules(spark: SparkSession, data_root: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_root: str) -> DataFrame:
     """Positions of credentials in every document."""
     return secrets.secret_report(read_table(spark, data_root, "documents"))
+
+
+def simhash_groups(spark: SparkSession, data_root: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    return simhash.similar_documents(read_table(spark, data_root, "documents"))
