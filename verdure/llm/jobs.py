@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from verdure.llm import quality, secrets, simhash
+from verdure.llm import decontaminate, quality, secret_scan, simhash, tokens
 from verdure.sources.tables import read_table
 
 
@@ -13,11 +15,22 @@ def quality_rules(spark: SparkSession, data_root: str) -> DataFrame:
     return quality.quality_report(read_table(spark, data_root, "documents"), read_table(spark, data_root, "labels"))
 
 
-def secret_scan(spark: SparkSession, data_root: str) -> DataFrame:
+def credential_spans(spark: SparkSession, data_root: str) -> DataFrame:
     """Positions of credentials in every document."""
-    return secrets.secret_report(read_table(spark, data_root, "documents"))
+    return secret_scan.secret_report(read_table(spark, data_root, "documents"))
 
 
 def simhash_groups(spark: SparkSession, data_root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.similar_documents(read_table(spark, data_root, "documents"))
+
+
+def token_counts(spark: SparkSession, data_root: str) -> DataFrame:
+    """Tokens of every document in the vocabulary of ``word_bpe_49k.json``, found in TOKENIZER_DIR."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokens.count_tokens(read_table(spark, data_root, "documents"), path)
+
+
+def benchmark_overlap(spark: SparkSession, data_root: str) -> DataFrame:
+    """Documents that hold benchmark items, with the edit distance of each."""
+    return decontaminate.find_items(read_table(spark, data_root, "documents"), read_table(spark, data_root, "benchmark"))
