@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from verdure.llm import decontaminate, quality, secret_scan, simhash, tokens
+from verdure.llm import decontaminate, language_model, quality, secret_scan, simhash, tokens
+from verdure.llm.common import crc_remainder
 from verdure.sources.tables import read_table
 
 
@@ -34,3 +36,14 @@ def token_counts(spark: SparkSession, data_root: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_root: str) -> DataFrame:
     """Documents that hold benchmark items, with the edit distance of each."""
     return decontaminate.find_items(read_table(spark, data_root, "documents"), read_table(spark, data_root, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_root: str) -> DataFrame:
+    """Log probability of every document under a model of the documents that are not held out."""
+    docs = read_table(spark, data_root, "documents")
+    held_out = crc_remainder(F.col("doc_id"), 5) == 1
+    model = language_model.train(docs.where(~held_out))
+    scored = language_model.with_scores(docs.select("doc_id", "text"), model)
+    return scored.select("row.doc_id", "n_tokens", "n_known", "base_score", "score").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
