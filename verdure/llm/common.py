@@ -20,6 +20,13 @@ UPPER = bytes(range(ord("A"), ord("Z") + 1))
 ASCII_LOWER = bytes.maketrans(UPPER, UPPER.lower())
 
 
+# Codes of bytes inside words: A-Z in lower case, white space as 0, and the byte 0 itself as 255, unused in UTF-8.
+WORD_CODES = np.arange(256, dtype=np.uint8)
+WORD_CODES[65:91] += 32
+WORD_CODES[0] = 255
+WORD_CODES[[9, 10, 11, 12, 13, 32]] = 0
+
+
 def split_words(text: Column) -> Column:
     """The words of a text as an array; a null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")
@@ -56,3 +63,32 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
 def crc_remainder(doc_id: Column, divisor: int) -> Column:
     """``crc32`` of the id as text modulo ``divisor``: a split that every run repeats."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit values (the finalizer of SplitMix64)."""
+    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
+
+
+def word_hashes(texts: pa.Array, byte_codes: np.ndarray = WORD_CODES) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in order (FNV-1a), and the number of words of each text.
+
+    ``byte_codes`` gives the code of each byte of UTF-8, with 0 for what separates words.
+    """
+    nothing, newline = (pa.scalar(value, pa.large_binary()) for value in (b"", b"\n"))
+    lines = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_binary()), nothing), nothing, newline)
+    offsets = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset : lines.offset + len(lines) + 1]
+    codes = byte_codes[np.frombuffer(lines.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
+    inside = np.concatenate([[False], codes != 0])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[0::2], edges[1::2]
+    out = np.full(len(starts), 0xCBF29CE484222325, np.uint64)
+    live, at = np.arange(len(starts)), starts.copy()
+    while len(live):
+        out[live] = (out[live] ^ codes[at]) * np.uint64(0x100000001B3)
+        at += 1
+        more = at < ends[live]
+        live, at = live[more], at[more]
+    return mixed(out), np.diff(np.searchsorted(starts, offsets - offsets[0]))

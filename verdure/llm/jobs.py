@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdure.llm import decontaminate, language_model, quality, secret_scan, simhash, tokens
+from verdure.llm import decontaminate, language_model, quality, secret_scan, simhash, tokens, toxicity
 from verdure.llm.common import crc_remainder
 from verdure.sources.tables import read_table
 
@@ -47,3 +47,12 @@ def language_model_scores(spark: SparkSession, data_root: str) -> DataFrame:
     return scored.select("row.doc_id", "n_tokens", "n_known", "base_score", "score").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def toxicity_scores(spark: SparkSession, data_root: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled documents that are not held out."""
+    docs, labels = read_table(spark, data_root, "documents").select("doc_id", "text"), read_table(spark, data_root, "labels")
+    held_out = crc_remainder(F.col("doc_id"), 5) == 0
+    model = toxicity.learn(docs, labels.where(~held_out))
+    scored = toxicity.with_toxicity(docs, model).select("row.doc_id", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -20,55 +20,22 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdure.llm.common import text_slices
+from verdure.llm.common import mixed, text_slices, word_hashes
 from verdure.session import scratch_path, ship_package
 
 SLICE_BYTES = 4 << 20
 # A task sends its bigrams whenever it holds this many tokens, which bounds its memory.
 HELD_TOKENS = 3_000_000
 
-# Codes of bytes inside words: A-Z in lower case, white space as 0, and the byte 0 itself as 255, unused in UTF-8.
-CODES = np.arange(256, dtype=np.uint8)
-CODES[65:91] += 32
-CODES[0] = 255
-CODES[[9, 10, 11, 12, 13, 32]] = 0
-
 # Tokens before and after each text.
 START, END = np.uint64(1), np.uint64(2)
 
 STATS = ["uses", "one", "two", "three", "four", "more", "before"]
 
 
-def mixed(h: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit values (the finalizer of SplitMix64)."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
-
-
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order (FNV-1a), and the number of words of each text."""
-    nothing, newline = (pa.scalar(value, pa.large_binary()) for value in (b"", b"\n"))
-    lines = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_binary()), nothing), nothing, newline)
-    offsets = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset : lines.offset + len(lines) + 1]
-    codes = CODES[np.frombuffer(lines.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
-    inside = np.concatenate([[False], codes != 0])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[0::2], edges[1::2]
-    out = np.full(len(starts), 0xCBF29CE484222325, np.uint64)
-    live, at = np.arange(len(starts)), starts.copy()
-    while len(live):
-        out[live] = (out[live] ^ codes[at]) * np.uint64(0x100000001B3)
-        at += 1
-        more = at < ends[live]
-        live, at = live[more], at[more]
-    return mixed(out), np.diff(np.searchsorted(starts, offsets - offsets[0]))
-
-
 def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token with its predecessor, and where the tokens of each text start; every text ends with ``END``."""
     words, counts = word_hashes(texts)
