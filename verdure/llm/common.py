@@ -92,3 +92,10 @@ def word_hashes(texts: pa.Array, byte_codes: np.ndarray = WORD_CODES) -> tuple[n
         more = at < ends[live]
         live, at = live[more], at[more]
     return mixed(out), np.diff(np.searchsorted(starts, offsets - offsets[0]))
+
+
+def free_name(taken: list[str], name: str) -> str:
+    """``name``, with underscores added until no column in ``taken`` has it."""
+    while name.lower() in map(str.lower, taken):
+        name += "_"
+    return name

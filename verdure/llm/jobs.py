@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdure.llm import decontaminate, language_model, quality, secret_scan, simhash, tokens, toxicity
+from verdure.llm import chat, decontaminate, language_model, mixing, quality, secret_scan, simhash, tokens, toxicity
+from verdure.llm import language_id as languages
 from verdure.llm.common import crc_remainder
 from verdure.sources.tables import read_table
 
@@ -56,3 +57,23 @@ def toxicity_scores(spark: SparkSession, data_root: str) -> DataFrame:
     model = toxicity.learn(docs, labels.where(~held_out))
     scored = toxicity.with_toxicity(docs, model).select("row.doc_id", "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_id(spark: SparkSession, data_root: str) -> DataFrame:
+    """Language of every document, learnt from the documents that are not held out."""
+    docs = read_table(spark, data_root, "documents").select("doc_id", "text", "lang")
+    held_out = crc_remainder(F.col("doc_id"), 3) == 1
+    samples = languages.sample_languages(docs.where(~held_out))
+    found = languages.with_language(docs.select("doc_id", "text"), samples).select("row.doc_id", "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def chat_perspectives(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every conversation as a training text for each of its speakers."""
+    return chat.rotate_perspectives(read_table(spark, data_root, "conversations"))
+
+
+def source_mixing(spark: SparkSession, data_root: str) -> DataFrame:
+    """Which documents a training run uses in which epoch and order, small sources up to twice."""
+    docs = read_table(spark, data_root, "documents").select("doc_id", "source", "text")
+    return mixing.mix(docs).drop("text")

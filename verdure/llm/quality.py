@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs carry a statistical guarantee.
 
 A rule rejects a document when a measure of its text (repetition, symbols, repeated
-lines, shouting, word length) exceeds a cutoff.  Cutoffs are not guessed.  Documents
+lines, capitals, word length) exceeds a cutoff.  Cutoffs are not guessed.  Documents
 labelled good or bad serve as a holdout, and within each stratum a cutoff is eligible
 only if an exact binomial test shows that it rejects less than a given share of good
 documents.  The error level is divided by the number of tests made, so that all chosen
@@ -28,7 +28,7 @@ CUTOFFS = {
     "repeat_share": [0.02, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3],
     "symbol_share": [0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.2],
     "dup_line_share": [0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7],
-    "shout_share": [0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7],
+    "capital_share": [0.05, 0.1, 0.15, 0.2, 0.3, 0.5, 0.7],
     "word_length": [8.0, 10.0, 12.0, 15.0, 20.0, 30.0, 50.0],
 }
 MAX_FALSE_REJECTION = 0.03
@@ -53,8 +53,8 @@ def with_statistics(docs: DataFrame, text_col: str = "text", stratum_col: str =
         .withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
         .withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
-        .withColumn("n_symbols", F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"))
-        .withColumn("n_shouted", F.regexp_count(text, F.lit(r"(?<!\p{L})\p{Lu}{2,}(?!\p{L})")).cast("long"))
+        .withColumn("n_symbols", F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"))
+        .withColumn("n_capitals", F.length(F.regexp_replace(text, r"\P{Lu}+", "")).cast("long"))
         .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dup_lines", F.col("n_lines") - F.size(F.array_distinct("_lines")))
         .withColumn("_one", F.transform("_words", lambda w: F.xxhash64(w)))
@@ -83,7 +83,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text", stratum_col: str =
                 F.lit(0).cast("long"),
             ),
         )
-        .select("row", "stratum", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_shouted")
+        .select("row", "stratum", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
     )
 
 
@@ -99,7 +99,7 @@ def measures() -> dict[str, Column]:
         "repeat_share": share("n_repeat_words", "n_words"),
         "symbol_share": share("n_symbols", "word_chars"),
         "dup_line_share": share("n_dup_lines", "n_lines"),
-        "shout_share": share("n_shouted", "n_words"),
+        "capital_share": share("n_capitals", "word_chars"),
         "word_length": share("word_chars", "n_words"),
     }
 
