@@ -218,9 +218,8 @@ def quality_report(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that pass, with their own columns.
 
-    Cutoffs are learnt in a first pass over the text and applied in a second, which is
-    cheaper than storing every text with its counts.  The stored table of cutoffs has one
-    row per stratum, so Spark sees its size and joins without moving any text.
+    The documents are stored once with their counts, so that learning the cutoffs and applying
+    them need no second pass over the words.  The table of cutoffs has one row per stratum.
     """
-    cutoffs = stored(learn_cutoffs(with_statistics(docs), labels, id_col), "cutoffs")
-    return judge(with_statistics(docs), cutoffs).where("kept").select("row.*")
+    statistics = stored(with_statistics(docs), "text-statistics")
+    return judge(statistics, stored(learn_cutoffs(statistics, labels, id_col), "cutoffs")).where("kept").select("row.*")
