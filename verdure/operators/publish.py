@@ -92,7 +92,3 @@ def merge_ledger(imported: DataFrame, published: DataFrame) -> DataFrame:
 def write_merged_ledger(merged: DataFrame, path: str) -> None:
     """Replace the merged ledger table (keyed by source and scene); rerunning gives the same table."""
     merged.repartition("source", "scene_id").write.mode("overwrite").partitionBy("source").parquet(path)
-
-
-def imported_ledger(ledger: DataFrame) -> DataFrame:
-    return C.ledger_scene_ids(ledger)

@@ -19,13 +19,25 @@ METRES_PER_DEGREE = 111320.0
 
 
 def footprint(meta: DataFrame) -> DataFrame:
-    """Per scene: the lon/lat box of the raster corners and the target step in degrees."""
-    corners = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (0, 1) for j in (0, 1)])
+    """Per scene: the lon/lat box of the raster and the target step in degrees.
+
+    In UTM coordinates, the outermost points of an edge are its ends or where it crosses the zone's
+    central meridian or the equator, so those points are taken besides the corners.
+    """
+    corners = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (0, 1, 2) for j in (0, 1, 2)])
     c = meta.select("scene_id", "epsg", "x0", "dx", "y0", "dy", "width", "height",
                     P.zone_of("epsg").alias("zone"), P.is_south("epsg").alias("south"),
                     F.explode(corners).alias("k"))
-    c = c.select("*", (F.col("x0") + F.col("dx") * F.col("width") * F.col("k.i")).alias("cx"),
-                 (F.col("y0") + F.col("dy") * F.col("height") * F.col("k.j")).alias("cy"))
+    x1, y1 = F.col("x0") + F.col("dx") * F.col("width"), F.col("y0") + F.col("dy") * F.col("height")
+    equator = F.when(F.col("south"), F.lit(10_000_000.0)).otherwise(F.lit(0.0))
+
+    def nearest(value, a, b):
+        return F.greatest(F.least(a, b), F.least(F.greatest(a, b), value))
+
+    c = c.select("*", F.when(F.col("k.i") == 0, F.col("x0")).when(F.col("k.i") == 1, x1)
+                 .otherwise(nearest(F.lit(500_000.0), F.col("x0"), x1)).alias("cx"),
+                 F.when(F.col("k.j") == 0, F.col("y0")).when(F.col("k.j") == 1, y1)
+                 .otherwise(nearest(equator, F.col("y0"), y1)).alias("cy"))
     c = P.inverse_df(c, "cx", "cy", "zone", "south", "clon", "clat")
     keys = ["scene_id", "epsg", "x0", "dx", "y0", "dy", "width", "height"]
     return c.groupBy(*keys).agg(F.min("clon").alias("lon0"), F.max("clon").alias("lon1"),
@@ -64,6 +76,21 @@ def warp_to_wgs84(masked: DataFrame, meta: DataFrame, step_deg: float | None = N
     return out.select("scene_id", "gx", "gy", "lon", "lat", "evi")
 
 
+def as_raster(warped: DataFrame, meta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The warped pixels as one north-up raster per scene, with the metadata of the new rasters."""
+    box = warped.groupBy("scene_id").agg(F.min("gx").alias("gx0"), F.max("gx").alias("gx1"),
+                                         F.min("gy").alias("gy0"), F.max("gy").alias("gy1"))
+    box = broadcast_if_small(box)
+    pixels = warped.join(box, "scene_id").select("scene_id", (F.col("gx") - F.col("gx0")).cast("int").alias("px"),
+                                                 (F.col("gy1") - F.col("gy")).cast("int").alias("py"), "evi")
+    step = F.abs("dx") / METRES_PER_DEGREE
+    placed = meta.join(box, "scene_id").withColumns({
+        "epsg": F.lit(4326), "width": (F.col("gx1") - F.col("gx0") + 1).cast("int"),
+        "height": (F.col("gy1") - F.col("gy0") + 1).cast("int"), "x0": F.col("gx0") * step, "dx": step,
+        "y0": (F.col("gy1") + 1) * step, "dy": -step})
+    return pixels, placed.select(*meta.columns)
+
+
 def geographic_mosaic(warped: DataFrame, meta: DataFrame) -> DataFrame:
     """Latest valid value per global grid cell across scenes, ties to the smaller scene id."""
     m = broadcast_if_small(meta.select(

@@ -11,6 +11,7 @@ lost executor only recomputes from the last written step.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from verdure.operators import transfer as TR
 from verdure.operators import validation as VAL
 from verdure.operators import vegetation as V
 from verdure.operators import warp as W
-from verdure.session import broadcast_if_small, cut_lineage, scratch_path
+from verdure.session import broadcast_if_small, cut_lineage, scratch_path, shared_dir
 from verdure.sources.tables import read_table
 
 RUN_DAY = dt.date(2020, 1, 15)
@@ -66,7 +67,6 @@ def process_evi(pixels: DataFrame, meta: DataFrame, objects: DataFrame, source:
     kind = "sentinel" if source == "sentinel" else "landsat"
     classes = cut_lineage(CL.cloud_mask(px, m, kind))
     masked = cut_lineage(evi_with_classes(px, m, classes))
-    stats = V.raster_stats(masked)
     fraction = classes.groupBy("scene_id").agg(
         F.count_if(F.col("cloud_class").isin(2, 3)).alias("cloud_shadow_px"),
         F.count_if(F.col("cloud_class") != 0).alias("usable_px"))
@@ -75,16 +75,19 @@ def process_evi(pixels: DataFrame, meta: DataFrame, objects: DataFrame, source:
         sat = R.saturation_mask(px, m).groupBy("scene_id").agg(F.count_if("saturated").alias("saturated_px"))
         extras.append(sat)
     angles = R.pixel_angles(px, m).groupBy("scene_id").agg(F.max("view_zenith").alias("max_view_zenith"))
-    warped = W.warp_to_wgs84(masked, m)
-    warped.write.mode("overwrite").partitionBy("scene_id").parquet(f"{store}/warped")
-    warped_n = warped.sparkSession.read.parquet(f"{store}/warped").groupBy("scene_id").agg(
-        F.count_if(F.col("evi").isNotNull()).alias("warped_valid_px"))
-    blocks = RA.tile_blocks(masked, m)
+    W.warp_to_wgs84(masked, m).write.mode("overwrite").partitionBy("scene_id").parquet(f"{store}/warped")
+    # Everything that is published comes from the reprojected raster.
+    warped = masked.sparkSession.read.parquet(f"{store}/warped").withColumn(
+        "scene_id", F.col("scene_id").cast("string"))
+    raster, placed = W.as_raster(warped, m)
+    stats = V.raster_stats(raster)
+    warped_n = raster.groupBy("scene_id").agg(F.count_if(F.col("evi").isNotNull()).alias("warped_valid_px"))
+    blocks = RA.tile_blocks(raster, placed)
     blocks.write.mode("overwrite").partitionBy("scene_id").parquet(f"{store}/blocks")
     block_n = blocks.groupBy("scene_id").agg(F.count(F.lit(1)).alias("blocks"))
-    ov = RA.overviews(masked, m)
+    ov = RA.overviews(raster, placed)
     ov.write.mode("overwrite").partitionBy("level").parquet(f"{store}/overviews")
-    summary, errors = PB.publish_granules(masked, m, run_day, publish_root, f"{store}/publish")
+    summary, errors = PB.publish_granules(raster, m, run_day, publish_root, f"{store}/publish")
     errors.write.mode("overwrite").parquet(f"{store}/errors")
     folders = objects.filter(F.col("bucket") == MIRROR_BUCKET[source])
     archive = TR.archive_plan(folders, objects.limit(0).select("key", "size"), "orbit-archive")
@@ -129,10 +132,15 @@ def warp_to_wgs84(spark: SparkSession, root: str) -> DataFrame:
     return W.warp_to_wgs84(V.masked_evi(pixels, meta), meta)
 
 
+def _published_store(spark: SparkSession, root: str, name: str) -> str:
+    """A folder that stays the same for one job and one set of tables, so that a rerun meets its own ledger."""
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+
+
 def publish_granules(spark: SparkSession, root: str) -> DataFrame:
     """Publish the masked EVI of every scene under the run's month folder and ledger."""
     pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
-    store = scratch_path(spark, "publish")
+    store = _published_store(spark, root, "publish")
     summary, _ = PB.publish_granules(V.masked_evi(pixels, meta), meta, RUN_DAY, f"{store}/evi", store)
     return summary.select("scene_id", "location", "capture_date", "pixel_rows", "valid_pixels")
 
@@ -141,7 +149,7 @@ def merge_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Merge this run's published granules into the imported legacy ledger."""
     pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
     ledger = read_table(spark, root, "granule_ledger")
-    store = scratch_path(spark, "merge")
+    store = _published_store(spark, root, "merge")
     summary, _ = PB.publish_granules(V.masked_evi(pixels, meta), meta, RUN_DAY, f"{store}/evi", store)
     merged = PB.merge_ledger(C.ledger_scene_ids(ledger), summary)
     PB.write_merged_ledger(merged, f"{store}/merged_ledger")
