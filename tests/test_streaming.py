@@ -24,7 +24,7 @@ def test_new_scenes_once_across_restart(spark, root):
     first = l8.filter(F.col("path") % 2 == 0)
     second = l8.filter(F.col("path") % 2 == 1).unionByName(first.limit(20))
     _land(first, land, "part1")
-    args = (spark, f"{land}/*/*.parquet", fields, countries, wrs, ledger, f"{base}/sink", f"{base}/ck",
+    args = (spark, f"{land}/*/*.parquet", fields, countries, wrs, lambda: ledger, f"{base}/sink", f"{base}/ck",
             START_DAY, END_DAY)
     NS.start_new_scenes_stream(*args, continents=["SA"], max_files_per_trigger=1).awaitTermination()
     after_first = NS.emitted(spark, f"{base}/sink").count()

@@ -13,10 +13,10 @@ from verdure.streaming import new_scenes as NS
 
 def stream_new_scenes(spark: SparkSession, root: str) -> DataFrame:
     """Incremental Landsat-8 selection for South America; returns the emitted manifest."""
-    fields, countries, wrs, ledger = (read_table(spark, root, n)
-                                      for n in ("fields", "countries", "wrs_cells", "granule_ledger"))
+    fields, countries, wrs = (read_table(spark, root, n) for n in ("fields", "countries", "wrs_cells"))
     base = scratch_path(spark, "new-scenes")
-    q = NS.start_new_scenes_stream(spark, f"{root.rstrip('/')}/l8_index.parquet*", fields, countries, wrs, ledger,
+    q = NS.start_new_scenes_stream(spark, f"{root.rstrip('/')}/l8_index.parquet*", fields, countries, wrs,
+                                   lambda: read_table(spark, root, "granule_ledger"),
                                    f"{base}/manifest", f"{base}/checkpoint", START_DAY, END_DAY, continents=["SA"])
     q.awaitTermination()
     return NS.emitted(spark, f"{base}/manifest")
