@@ -84,4 +84,4 @@ def test_pixel_angles_geometry(spark):
     assert vz[5] == min(vz) and vz[0] > vz[2] > vz[4]
     assert vz[0] == pytest.approx(vz[10])
     assert vz[0] == pytest.approx(math.degrees(math.atan(5 * 30.0 / 705000.0)), rel=1e-9)
-    assert rows[0].view_azimuth == 270.0 and rows[10].view_azimuth == 90.0
+    assert rows[0].view_azimuth == 90.0 and rows[10].view_azimuth == 270.0

@@ -6,6 +6,7 @@ import tempfile
 
 from verdure.operators import metadata as MD
 from verdure.plans.define import write_manifest
+from verdure.sources.scene_index import INDEX_SCHEMA, read_scene_index
 from verdure.sources.manifests import list_objects, manifest_path, read_manifest
 
 
@@ -23,11 +24,11 @@ def test_manifest_round_trip_replaces_only_its_run(spark):
 def test_list_objects_reads_names_and_sizes_only(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.makedirs(f"{root}/scene/GRANULE")
-    for name, size in (("scene/a_B1.TIF", 3), ("scene/GRANULE/b.jp2", 5), ("scene/_hidden", 1)):
+    for name, size in (("scene/a_B1.TIF", 3), ("scene/GRANULE/b.jp2", 5), ("scene/_hidden", 1), ("scene/empty", 0), ("top", 2)):
         with open(f"{root}/{name}", "wb") as fh:
             fh.write(b"x" * size)
     got = {r.key.split(root.strip("/") + "/", 1)[-1]: r.size for r in list_objects(spark, f"file://{root}").collect()}
-    assert got == {"scene/a_B1.TIF": 3, "scene/GRANULE/b.jp2": 5}
+    assert got == {"scene/a_B1.TIF": 3, "scene/GRANULE/b.jp2": 5, "scene/_hidden": 1, "scene/empty": 0, "top": 2}
 
 
 def test_granule_xml_sun_angles(spark):
@@ -42,3 +43,13 @@ def test_granule_xml_sun_angles(spark):
     r = MD.parse_granule_xml(MD.read_metadata_files(spark, f"{folder}/*.xml")).collect()[0]
     assert (r.tile_id, r.sun_elevation, r.sun_azimuth) == ("L1C_T38KQV_A013171_20180105T070251", 59.5, 110.25)
     assert r.acquired_at == dt.datetime(2018, 1, 5, 7, 2, 51, 123456)
+
+
+def test_index_times_with_zone_and_long_fractions(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = [f.name for f in INDEX_SCHEMA["l7"].fields]
+    row = {"scene_id": "LE7", "sensing_time": "2018-01-02T10:00:00.1234567Z", "path": "12", "row": "not a number"}
+    with open(f"{folder}/index.csv", "w") as fh:
+        fh.write(",".join(names) + "\n" + ",".join(row.get(name, "") for name in names) + "\n")
+    got = read_scene_index(spark, folder, "l7").first()
+    assert (got.sensing_time, got.path, got.row) == (dt.datetime(2018, 1, 2, 10, 0, 0, 123456), 12, None)

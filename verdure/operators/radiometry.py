@@ -84,20 +84,24 @@ def screening_inputs(pixels: DataFrame, meta: DataFrame) -> DataFrame:
     return df.select("scene_id", "px", "py", "source", "fmask", *cols, bt.alias("bt"))
 
 
-def pixel_angles(pixels: DataFrame, meta: DataFrame, orbit_height_m: float = 705000.0) -> DataFrame:
+# Height of the orbits in metres.
+LANDSAT_ORBIT, SENTINEL_ORBIT = 705_000.0, 786_000.0
+
+
+def pixel_angles(pixels: DataFrame, meta: DataFrame) -> DataFrame:
     """Per-pixel sun and satellite zenith and azimuth angles in degrees.
 
     The sun position is the scene's (its footprint is small against the sun's
     distance).  The sensor looks straight down at the scene's centre column and
     off-nadir across track elsewhere: view zenith is ``atan(d / H)`` for the
     across-track ground distance ``d`` from the centre and orbit height ``H``,
-    and the view azimuth points across track, perpendicular to a north-up
-    ground track, to the side the pixel lies on.
+    and the view azimuth points from the pixel back to the track: a pixel east
+    of it sees the satellite in the west.
     """
-    df = with_meta(pixels, meta, ["width", "dx", "sun_elevation", "sun_azimuth"])
+    df = with_meta(pixels, meta, ["source", "width", "dx", "sun_elevation", "sun_azimuth"])
     offset = (F.col("px") + 0.5 - F.col("width") / 2.0) * F.abs(F.col("dx"))
-    view_zenith = F.degrees(F.atan(F.abs(offset) / F.lit(orbit_height_m)))
-    view_azimuth = F.when(offset >= 0, F.lit(90.0)).otherwise(F.lit(270.0))
+    view_zenith = F.degrees(F.atan(F.abs(offset) / F.when(F.col("source") == "sentinel", SENTINEL_ORBIT).otherwise(LANDSAT_ORBIT)))
+    view_azimuth = F.when(offset >= 0, F.lit(270.0)).otherwise(F.lit(90.0))
     return df.select("scene_id", "px", "py",
                      (F.lit(90.0) - F.col("sun_elevation")).alias("sun_zenith"),
                      F.col("sun_azimuth").alias("sun_azimuth"),

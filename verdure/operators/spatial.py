@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from verdure.functions import geometry as G
 from verdure.operators import catalog as C
-from verdure.session import BROADCAST_ROW_LIMIT
+from verdure.session import BROADCAST_BYTES
 
 CELL_DEGREES = 2.0
 
@@ -48,10 +48,11 @@ def shape_cells(df: DataFrame, keys: list[str], prefix: str, cell: int) -> DataF
     return p.select("*", F.explode(_cells(f"{prefix}_box", cell)).alias("cell"))
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a prepared side when a count proves it small; it is cached so the count is its only build."""
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast a prepared side if its size in the cache proves it small; counting it fills the cache."""
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= max_rows:
+    cached.count()
+    if int(str(cached.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes:
         return F.broadcast(cached)
     cached.unpersist()
     return df

@@ -145,10 +145,12 @@ def run_checks(lines: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def split_valid(lines: DataFrame, objects: DataFrame) -> DataFrame:
-    rc = run_checks(lines, objects)
-    return rc.groupBy("source", "run_day").agg(
+    """Urls, valid and invalid ones of every run; a run whose manifest holds no url has zeros."""
+    counts = run_checks(lines, objects).groupBy("source", "run_day").agg(
         F.count(F.lit(1)).alias("distinct_urls"), F.count_if("valid").alias("valid_urls"),
         F.count_if(~F.col("valid")).alias("invalid_urls"))
+    runs = lines.select("source", "run_day").distinct()
+    return runs.join(counts, ["source", "run_day"], "left").na.fill(0, ["distinct_urls", "valid_urls", "invalid_urls"])
 
 
 def band_completeness(lines: DataFrame, objects: DataFrame) -> DataFrame:

@@ -322,9 +322,3 @@ g AS (SELECT m.scene_id, lv.f, ox.range AS ox, oy.range AS oy
 SELECT g.scene_id, CAST(g.f AS INTEGER) AS level, CAST(g.ox AS INTEGER) AS ox, CAST(g.oy AS INTEGER) AS oy, e.evi
 FROM g LEFT JOIN e ON e.scene_id = g.scene_id AND e.px = g.ox * g.f AND e.py = g.oy * g.f
 """
-
-
-def stack_bands(spark: SparkSession, root: str) -> DataFrame:
-    """Reflective and thermal stacks of every pixel, from single-band rows."""
-    pixels, meta = _load(spark, root)
-    return RA.stack_bands(RA.band_rows(pixels, meta))

@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sides with at most this many rows may be broadcast; a larger side is joined
+# Sides of at most this many bytes may be broadcast; a larger side is joined
 # with a shuffle join (and adaptive execution may still broadcast it at run time).
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTES = 128 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,16 +38,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a row count proves it small.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when the size of its rows, written as text, proves it small.
 
     Used for dimension-like sides (scene metadata, grid cells, countries).  The
-    count is one cheap job over a small table; a side above the bound keeps a
+    measurement is one cheap job over a small table; a side above the bound keeps a
     shuffle join, which adaptive execution can still turn into a broadcast or
     split for skew at run time.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("size")).first()["size"] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def ship_package(spark: SparkSession) -> None:

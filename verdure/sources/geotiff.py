@@ -193,6 +193,8 @@ def decode_geotiff(path: str, buf: bytes, block: int = TILE):
     w, h = t[256][0], t[257][0]
     bits = t.get(258, [8])[0]
     comp = t.get(259, [1])[0]
+    if t.get(317, [1])[0] != 1:
+        raise ValueError(f"{path} uses a TIFF predictor, which is not supported")
     dtype = np.dtype(_NP[(t.get(339, [1])[0], bits)])
     nodata = float(t[42113]) if 42113 in t else None
     scale = t.get(33550, [1.0, 1.0, 0.0])

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdure.functions import keys as K
+from verdure.session import ship_package
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -23,15 +26,30 @@ def manifest_path(root: str, source: str, run_day: dt.date) -> str:
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """(bucket, key, size, updated) of every file under ``root`` (``scheme://bucket/prefix``).
 
-    Uses the ``binaryFile`` source with recursive lookup and selects only the
-    path, length and modification time, so file contents are never read.
-    The source skips names starting with '_' or '.', as Spark's file sources do.
+    Every file counts, also empty ones and those whose names Spark's own sources skip.  The
+    top-level folders are listed by the tasks in parallel; file contents are never read.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "length", "modificationTime"))
-    # scheme://bucket/key, or scheme:/key for file systems without an authority.
-    store = r"^[a-zA-Z0-9+.-]+:(//([^/]*))?/(.*)$"
-    return files.select(F.regexp_extract("path", store, 2).alias("bucket"),
-                        F.regexp_extract("path", store, 3).alias("key"),
-                        F.col("length").alias("size"),
-                        F.col("modificationTime").cast("timestamp_ntz").alias("updated"))
+    ship_package(spark)
+    store, top = _file_system(root)
+    entries = store.get_file_info(FileSelector(top))
+    prefix = root.split("://")[0] + "://" if "://" in root else "file://"
+    paths = spark.createDataFrame([(entry.path, entry.is_file) for entry in entries], "path string, single boolean")
+
+    def walk(batches):
+        own, _ = _file_system(root)
+        for pdf in batches:
+            for path, single in zip(pdf["path"], pdf["single"]):
+                found = own.get_file_info([path] if single else FileSelector(path, recursive=True))
+                files = [(f.path, f.size, f.mtime) for f in found if f.is_file]
+                yield pd.DataFrame(files, columns=["path", "size", "updated"])
+
+    tasks = min(len(entries), int(spark.conf.get("spark.sql.shuffle.partitions"))) or 1
+    files = paths.repartition(tasks, "path").mapInPandas(walk, "path string, size long, updated timestamp")
+    # Object stores name files bucket/key; a mounted file system has no bucket.
+    bucket = F.lit("") if prefix == "file://" else F.substring_index("path", "/", 1)
+    key = F.regexp_replace("path", "^/" if prefix == "file://" else "^[^/]*/", "")
+    return files.select(bucket.alias("bucket"), key.alias("key"), "size", F.col("updated").cast("timestamp_ntz").alias("updated"))
+
+
+def _file_system(root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(root if ":/" in root else f"file://{root}")

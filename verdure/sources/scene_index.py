@@ -78,17 +78,20 @@ def conform(df: DataFrame, source: str) -> DataFrame:
     schema = INDEX_SCHEMA[K.check_source(source)]
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"{source} index has {len(df.columns)} columns, expected {len(schema.fields)}")
-    return df.select([F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+    return df.select([F.col(f"`{c}`").try_cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
 
 
 def read_scene_index(spark: SparkSession, path: str, source: str) -> DataFrame:
     """Read a raw index export (CSV, optionally gzipped, with a header row).
 
-    The fixed schema is applied by position; ``enforceSchema`` ignores header names.
+    The fixed schema is applied by position; ``enforceSchema`` ignores header names.  Values are read as
+    text and then cast, which also accepts times with a zone or more than six decimals; a value that
+    does not fit its type becomes NULL.
     """
-    schema = INDEX_SCHEMA[K.check_source(source)]
-    return (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+    schema = ", ".join(f"`{f.name}` string" for f in INDEX_SCHEMA[K.check_source(source)])
+    rows = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
             .option("mode", "PERMISSIVE").csv(path))
+    return conform(rows, source)
 
 
 def scene_day(df: DataFrame, source: str):
