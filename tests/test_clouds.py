@@ -72,10 +72,33 @@ def test_classifier_quality_law(spark, root):
     assert stats.acc >= 0.9 and stats.recall >= 0.8, stats
 
 
+SHADOW_META = "scene_id string, dx double, sun_elevation double, sun_azimuth double, width int, height int"
+
+
+def test_a_small_cloud_at_any_height_gets_its_shadow(spark):
+    # Sun due east at 45 degrees, 30 m pixels: heights of 690, 1890 and 4170 m displace by 23, 63 and 139 pixels.
+    meta = spark.createDataFrame([(f"s{n}", 30.0, 45.0, 90.0, 300, 50) for n in (23, 63, 139)]
+                                 + [("night", 30.0, -5.0, 90.0, 300, 50)], SHADOW_META)
+    cells = [(s, x, 10, 10, 250) for s in ("s23", "s63", "s139", "night") for x in (250, 251, 252)]
+    objects = spark.createDataFrame(cells, "scene_id string, px int, py int, obj_py int, obj_px int")
+    shadow = {(f"s{n}", x - n, 10) for n in (23, 63, 139) for x in (250, 251, 252)}
+    cand = spark.createDataFrame([*shadow, ("night", 249, 10)], "scene_id string, px int, py int")
+    assert {(r.scene_id, r.px, r.py) for r in CL.shadow_matching(objects, cand, meta).collect()} == shadow
+
+
+def test_saturated_pixels_are_flagged_on_landsat_only(spark, root):
+    pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
+    full = pixels.withColumn("green", F.when((F.col("px") + F.col("py")) % 7 == 0, 65535).otherwise(F.col("green") % 100))
+    full = full.withColumn("blue", F.lit(50)).withColumn("red", F.lit(50))
+    rows = CL.screening_indices(full, meta)
+    landsat = F.col("source").isin("l7", "l8") & ((F.col("px") + F.col("py")) % 7 == 0)
+    assert rows.filter("saturated").count() > 0
+    assert rows.filter(F.col("saturated") != landsat).count() == 0
+
+
 def test_shadow_matching_finds_the_displaced_object(spark):
     import math
-    meta = spark.createDataFrame([("s", 30.0, 45.0, 90.0)], "scene_id string, dx double, sun_elevation double, "
-                                 "sun_azimuth double")
+    meta = spark.createDataFrame([("s", 30.0, 45.0, 90.0, 200, 200)], SHADOW_META)
     # Sun due east at 45 degrees: a cloud at 1800 m casts its shadow 60 pixels west.
     obj = [("s", x, y, 10, 100) for x in range(100, 104) for y in range(10, 13)]
     objects = spark.createDataFrame(obj, "scene_id string, px int, py int, obj_py int, obj_px int")

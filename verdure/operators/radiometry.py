@@ -68,20 +68,21 @@ def saturation_mask(pixels: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 def screening_inputs(pixels: DataFrame, meta: DataFrame) -> DataFrame:
-    """Per pixel: reflectances (0-1), temperature, fmask and the scene's source.
+    """Per pixel: reflectances (0-1), temperature, saturation of a visible band, fmask and the scene's source.
 
     One pass over the pixels computes everything the cloud-screening tests need.
     """
     df = with_meta(pixels, meta, ["source", "refl_mult", "refl_add", "sun_elevation",
-                                  "rad_mult", "rad_add", "k1", "k2"])
+                                  "rad_mult", "rad_add", "k1", "k2", "qcal_max"])
     landsat = F.col("source").isin(*LANDSAT)
+    saturated = landsat & (F.greatest("blue", "green", "red") >= F.col("qcal_max"))
     cols = []
     for band in REFLECTIVE:
         lnd = S.landsat_reflectance(band, "refl_mult", "refl_add", "sun_elevation")
         s2 = S.count_or_null(band).cast("double")
         cols.append((F.when(landsat, lnd).otherwise(s2) / 10000.0).alias(band))
     bt = F.when(landsat, S.brightness_celsius("thermal", "rad_mult", "rad_add", "k1", "k2"))
-    return df.select("scene_id", "px", "py", "source", "fmask", *cols, bt.alias("bt"))
+    return df.select("scene_id", "px", "py", "source", "fmask", *cols, bt.alias("bt"), saturated.alias("saturated"))
 
 
 # Height of the orbits in metres.
