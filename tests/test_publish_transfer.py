@@ -65,3 +65,17 @@ def test_skip_existing(spark):
     present = spark.createDataFrame([("/d/k2",)], "dest_path string")
     assert [r.key for r in TR.skip_existing(plan, present, overwrite=False).collect()] == ["k1"]
     assert TR.skip_existing(plan, present, overwrite=True).count() == 2
+
+
+def test_archive_sync_copies_only_the_difference(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("a/B4.TIF", "a/_MTL.txt", "b/B4.TIF", "b/x_EVI.tif"):
+        os.makedirs(os.path.dirname(f"{base}/scenes/{name}"), exist_ok=True)
+        with open(f"{base}/scenes/{name}", "w") as fh:
+            fh.write(name)
+    first = TR.sync_archive(spark, f"{base}/scenes", f"{base}/archive").collect()
+    assert sorted(r.dest_path for r in first if r.ok) == [f"{base}/archive/{n}" for n in ("a/B4.TIF", "a/_MTL.txt", "b/B4.TIF")]
+    assert TR.sync_archive(spark, f"{base}/scenes", f"{base}/archive").count() == 0
+    with open(f"{base}/scenes/b/B4.TIF", "a") as fh:
+        fh.write(" longer now")
+    assert [r.dest_path for r in TR.sync_archive(spark, f"{base}/scenes", f"{base}/archive").collect()] == [f"{base}/archive/b/B4.TIF"]
