@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verdure.operators import catalog as C
 from verdure.plans.sql import day_sql, file_name_sql, grid_sql
+from verdure.session import job_store
 from verdure.sources import scene_index as SI
 from verdure.sources.tables import read_table
 
@@ -146,9 +147,11 @@ FROM p
 
 
 def ingest_scene_indexes(spark: SparkSession, root: str) -> DataFrame:
-    """The normalised scenes table over all three indexes."""
-    scenes, _ = SI.ingest(read_indexes(spark, root))
-    return scenes
+    """The normalised scenes table over all three indexes, written by source; unusable rows go to quarantine."""
+    scenes, quarantine = SI.ingest(read_indexes(spark, root))
+    store = job_store(spark, "scene-index", root)
+    SI.write_scenes(scenes, quarantine, store)
+    return spark.read.schema(scenes.schema).parquet(f"{store}/scenes").select(*scenes.columns)
 
 
 INGEST_SCENE_INDEXES_SQL = f"SELECT DISTINCT * FROM ({USABLE_SCENES_SQL})"

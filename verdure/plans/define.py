@@ -17,8 +17,9 @@ from verdure.operators import catalog as C
 from verdure.operators import repair as RP
 from verdure.operators import spatial as SP
 from verdure.plans.catalog import END_DAY, START_DAY
-from verdure.session import broadcast_if_small, cut_lineage
+from verdure.session import broadcast_if_small, cut_lineage, job_store
 from verdure.sources import scene_index as SI
+from verdure.sources.manifests import manifest_path
 from verdure.sources.tables import read_table
 
 ALL_CONTINENTS = ["AF", "AN", "AS", "EU", "NA", "OC", "SA"]
@@ -81,8 +82,8 @@ def define_image_set(source: str, index: DataFrame, fields: DataFrame, countries
 def write_manifest(urls: DataFrame, out_root: str, source: str, run_day: dt.date) -> str:
     """Write a headerless one-column manifest for (source, UTC run day), replacing only that run."""
     K.check_source(source)
-    path = f"{out_root.rstrip('/')}/{source}/{run_day:%Y%m%d}"
-    urls.select("download_url").coalesce(1).write.mode("overwrite").option("header", False).csv(path)
+    path = manifest_path(out_root, source, run_day)
+    urls.select("download_url").write.mode("overwrite").option("header", False).csv(path)
     return path
 
 
@@ -96,6 +97,13 @@ def _tables(spark: SparkSession, root: str, *names):
     return [read_table(spark, root, n) for n in names]
 
 
+def _with_manifest(urls: DataFrame, root: str, source: str) -> DataFrame:
+    """Write today's manifest of ``source`` and return its urls."""
+    urls = cut_lineage(urls)
+    write_manifest(urls, job_store(urls.sparkSession, "manifests", root), source, utc_run_day())
+    return urls
+
+
 def fields_in_regions(spark: SparkSession, root: str) -> DataFrame:
     """Every live field paired with each country it intersects."""
     fields, countries = _tables(spark, root, "fields", "countries")
@@ -136,22 +144,25 @@ def define_l8_image_set(spark: SparkSession, root: str) -> DataFrame:
     """Landsat-8 manifest for South America (points included) over the job's date range."""
     idx, fields, countries, wrs, ledger = _tables(spark, root, "l8_index", "fields", "countries", "wrs_cells",
                                                   "granule_ledger")
-    return define_image_set("l8", idx, fields, countries, wrs, ledger, START_DAY, END_DAY, continents=["SA"])
+    urls = define_image_set("l8", idx, fields, countries, wrs, ledger, START_DAY, END_DAY, continents=["SA"])
+    return _with_manifest(urls, root, "l8")
 
 
 def define_l7_image_set(spark: SparkSession, root: str) -> DataFrame:
     """Landsat-7 manifest over all continents and the job's date range."""
     idx, fields, countries, wrs, ledger = _tables(spark, root, "l7_index", "fields", "countries", "wrs_cells",
                                                   "granule_ledger")
-    return define_image_set("l7", idx, fields, countries, wrs, ledger, START_DAY, END_DAY, continents=ALL_CONTINENTS)
+    urls = define_image_set("l7", idx, fields, countries, wrs, ledger, START_DAY, END_DAY, continents=ALL_CONTINENTS)
+    return _with_manifest(urls, root, "l7")
 
 
 def define_sentinel_image_set(spark: SparkSession, root: str) -> DataFrame:
     """Sentinel-2 manifest over all continents and the job's date range."""
     idx, fields, countries, mgrs, ledger = _tables(spark, root, "s2_index", "fields", "countries", "mgrs_tiles",
                                                    "granule_ledger")
-    return define_image_set("sentinel", idx, fields, countries, mgrs, ledger, START_DAY, END_DAY,
+    urls = define_image_set("sentinel", idx, fields, countries, mgrs, ledger, START_DAY, END_DAY,
                             continents=ALL_CONTINENTS)
+    return _with_manifest(urls, root, "sentinel")
 
 
 def scenes_per_field(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from verdure.operators import clouds as CL
 from verdure.operators import radiometry as R
 from verdure.operators import raster as RA
 from verdure.operators import vegetation as V
+from verdure.session import job_store
 from verdure.sources.tables import read_table
 
 MOSAIC_START = dt.date(2016, 1, 1)
@@ -129,8 +130,11 @@ MASK_RANGE_SQL = MASKED_EVI_SQL
 
 
 def masked_evi(spark: SparkSession, root: str) -> DataFrame:
-    """The final masked EVI rows of every scene."""
-    return V.masked_evi(*_load(spark, root))
+    """The final masked EVI rows of every scene, written as a table with a folder per scene."""
+    masked = V.masked_evi(*_load(spark, root))
+    store = job_store(spark, "masked-evi", root)
+    V.write_masked_evi(masked, store)
+    return spark.read.schema(masked.schema).parquet(store).select(*masked.columns)
 
 
 def raster_stats(spark: SparkSession, root: str) -> DataFrame:

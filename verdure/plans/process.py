@@ -11,7 +11,6 @@ lost executor only recomputes from the last written step.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from verdure.operators import transfer as TR
 from verdure.operators import validation as VAL
 from verdure.operators import vegetation as V
 from verdure.operators import warp as W
-from verdure.session import broadcast_if_small, cut_lineage, scratch_path, shared_dir
+from verdure.session import broadcast_if_small, cut_lineage, job_store, scratch_path
 from verdure.sources.tables import read_table
 
 RUN_DAY = dt.date(2020, 1, 15)
@@ -132,15 +131,10 @@ def warp_to_wgs84(spark: SparkSession, root: str) -> DataFrame:
     return W.warp_to_wgs84(V.masked_evi(pixels, meta), meta)
 
 
-def _published_store(spark: SparkSession, root: str, name: str) -> str:
-    """A folder that stays the same for one job and one set of tables, so that a rerun meets its own ledger."""
-    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
-
-
 def publish_granules(spark: SparkSession, root: str) -> DataFrame:
     """Publish the masked EVI of every scene under the run's month folder and ledger."""
     pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
-    store = _published_store(spark, root, "publish")
+    store = job_store(spark, "publish", root)
     summary, _ = PB.publish_granules(V.masked_evi(pixels, meta), meta, RUN_DAY, f"{store}/evi", store)
     return summary.select("scene_id", "location", "capture_date", "pixel_rows", "valid_pixels")
 
@@ -149,7 +143,7 @@ def merge_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Merge this run's published granules into the imported legacy ledger."""
     pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
     ledger = read_table(spark, root, "granule_ledger")
-    store = _published_store(spark, root, "merge")
+    store = job_store(spark, "merge", root)
     summary, _ = PB.publish_granules(V.masked_evi(pixels, meta), meta, RUN_DAY, f"{store}/evi", store)
     merged = PB.merge_ledger(C.ledger_scene_ids(ledger), summary)
     PB.write_merged_ledger(merged, f"{store}/merged_ledger")

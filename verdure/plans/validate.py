@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verdure.operators import transfer as TR
 from verdure.operators import validation as VAL
 from verdure.plans.sql import trim_sql
+from verdure.session import cut_lineage, job_store
 from verdure.sources.tables import read_table
 
 DATA_ROOT = "/data/scenes"
@@ -154,8 +156,13 @@ def classify_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_manifest_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict of every manifest line for the 'url,cloud_cover' form."""
-    return VAL.check_manifest_lines(read_table(spark, root, "manifest_lines"))
+    """Verdict of every manifest line for the 'url,cloud_cover' form.
+
+    The verdict of each file goes to the table ``manifest-files``: a file fails if one of its lines does.
+    """
+    checked = VAL.check_manifest_lines(read_table(spark, root, "manifest_lines"))
+    VAL.manifest_file_verdicts(checked).write.mode("overwrite").parquet(job_store(spark, "manifest-files", root))
+    return checked
 
 
 CHECK_MANIFEST_LINES_SQL = f"""
@@ -168,19 +175,30 @@ SELECT source, run_day, object_generation, line_no, two AND num AS valid,
 """
 
 
+def _validated(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """Check the latest run of ``source`` and write its lists of valid and invalid urls."""
+    lines, objects = _load(spark, root)
+    checks = cut_lineage(VAL.validate_run(lines, objects, source))
+    urls = VAL.manifest_urls(lines.filter(F.col("source") == source), latest_only=True)
+    run_day = urls.agg(F.max("run_day")).first()[0]
+    if run_day is not None:
+        write_run_lists(checks, job_store(spark, "run-lists", root), source, run_day)
+    return checks
+
+
 def validate_l8_scenes(spark: SparkSession, root: str) -> DataFrame:
     """Checks of the latest Landsat-8 manifest run."""
-    return VAL.validate_run(*_load(spark, root), "l8")
+    return _validated(spark, root, "l8")
 
 
 def validate_l7_scenes(spark: SparkSession, root: str) -> DataFrame:
     """Checks of the latest Landsat-7 manifest run."""
-    return VAL.validate_run(*_load(spark, root), "l7")
+    return _validated(spark, root, "l7")
 
 
 def validate_sentinel_scenes(spark: SparkSession, root: str) -> DataFrame:
     """Checks of the latest Sentinel-2 manifest run."""
-    return VAL.validate_run(*_load(spark, root), "sentinel")
+    return _validated(spark, root, "sentinel")
 
 
 VALIDATE_L8_SCENES_SQL = _validate_sql("l8")
@@ -235,17 +253,10 @@ def reconcile_downloads(spark: SparkSession, root: str) -> DataFrame:
     return TR.reconcile(*_load(spark, root), DATA_ROOT)
 
 
-def archive_scenes(spark: SparkSession, root: str) -> DataFrame:
-    """Archive sync plan of the mirrored scene folders into an empty archive."""
-    objects = read_table(spark, root, "bucket_objects")
-    empty = objects.limit(0).select("key", "size")
-    return TR.archive_plan(objects, empty, "orbit-archive")
-
-
 def write_run_lists(checks: DataFrame, out_root: str, source: str, run_day: str) -> None:
     """Write the valid and invalid url lists of a run as headerless one-column manifests."""
     valid, invalid = VAL.split_valid_lists(checks)
     for name, df in (("valid", valid), ("invalid", invalid)):
-        (df.withColumnRenamed("url", "download_url").coalesce(1).write.mode("overwrite")
+        (df.withColumnRenamed("url", "download_url").write.mode("overwrite")
          .csv(f"{out_root}/{name}/source={source}/run_day={run_day}"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_store(spark: SparkSession, job: str, data_root: str) -> str:
+    """The folder for a job's outputs, the same in every run over one set of tables.
+
+    A rerun meets and replaces what the run before it has written.
+    """
+    return f"{shared_dir(spark)}/{job}-{hashlib.sha256(data_root.encode()).hexdigest()[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, not local)."""
     shared_dir(df.sparkSession)
