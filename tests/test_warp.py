@@ -2,9 +2,14 @@
 
 import datetime as dt
 
+from conftest import data_root
 from pyspark.sql import functions as F
 
+from verdure.operators import vegetation as V
 from verdure.operators import warp as W
+from verdure.plans import process
+from verdure.session import scratch_path
+from verdure.sources.tables import read_table
 
 
 def test_no_row_is_cut_at_the_central_meridian(spark):
@@ -22,3 +27,24 @@ def test_no_row_is_cut_at_the_central_meridian(spark):
     raster, placed = W.as_raster(warped, meta)
     box, m = raster.agg(F.min("px"), F.min("py"), F.max("px") + 1, F.max("py") + 1).first(), placed.first()
     assert tuple(box) == (0, 0, m.width, m.height) and raster.count() == warped.count()
+
+
+def test_the_published_raster_is_complete(spark):
+    """Tiles, overviews and statistics hold the same reprojected cells; a scene outside UTM is reported."""
+    root = data_root("sf0.001")
+    meta = read_table(spark, root, "field_scenes").orderBy("scene_id").limit(2)
+    first, second = (r.scene_id for r in meta.collect())
+    meta = meta.withColumn("epsg", F.when(F.col("scene_id") == second, 3857).otherwise(F.col("epsg")))
+    masked = V.masked_evi(read_table(spark, root, "field_pixels"), meta).cache()
+    store = scratch_path(spark, "geoprocess")
+    rows = {r.scene_id: r for r in process.geoprocess(masked, meta, store).collect()}
+    warped = W.warp_to_wgs84(masked.where(F.col("scene_id") == first), meta, 0.00025)
+    west, north, valid = warped.agg(F.min("gx") * 0.00025, (F.max("gy") + 1) * 0.00025, F.count("evi")).first()
+    r = rows[first]
+    assert abs(r.west - west) < 1e-9 and abs(r.north - north) < 1e-9 and r.valid_cells == valid > 0 and r.tiles == 1
+    assert tuple(rows[second])[1:] == (None, None, 0, 0, 0, None, None, None, None, 0)
+    tiles = spark.read.parquet(f"{store}/tiles")
+    cells = tiles.select(F.explode("cells").alias("v"))
+    assert cells.count() == r.width * r.height and cells.where("v != -9999").count() == valid
+    assert [e.scene_id for e in spark.read.parquet(f"{store}/errors").collect()] == [second]
+    assert {o.level for o in spark.read.parquet(f"{store}/overviews").select("level").distinct().collect()} == {2, 4, 8, 16, 32}

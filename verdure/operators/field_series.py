@@ -24,7 +24,7 @@ BLOCK = 256
 
 def evi_cells(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     """Masked EVI of all scenes in a UTM zone of WGS84, on the common grid: (scene_id, gx, gy, evi)."""
-    utm = scenes.where(F.col("epsg").between(32601, 32660) | F.col("epsg").between(32701, 32760))
+    utm = WP.utm_scenes(scenes)
     return WP.warp_to_wgs84(V.masked_evi(pixels, utm), utm, step_deg=CELL / G.SCALE).select("scene_id", "gx", "gy", "evi")
 
 

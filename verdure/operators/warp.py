@@ -18,6 +18,11 @@ from verdure.session import broadcast_if_small
 METRES_PER_DEGREE = 111320.0
 
 
+def utm_scenes(meta: DataFrame) -> DataFrame:
+    """Scenes in a UTM zone of WGS84, the only ones that can be reprojected."""
+    return meta.where(F.col("epsg").between(32601, 32660) | F.col("epsg").between(32701, 32760))
+
+
 def footprint(meta: DataFrame) -> DataFrame:
     """Per scene: the lon/lat box of the raster and the target step in degrees.
 
@@ -76,14 +81,17 @@ def warp_to_wgs84(masked: DataFrame, meta: DataFrame, step_deg: float | None = N
     return out.select("scene_id", "gx", "gy", "lon", "lat", "evi")
 
 
-def as_raster(warped: DataFrame, meta: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The warped pixels as one north-up raster per scene, with the metadata of the new rasters."""
+def as_raster(warped: DataFrame, meta: DataFrame, step_deg: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """The warped pixels as one north-up raster per scene, with the metadata of the new rasters.
+
+    ``step_deg`` is the step that the pixels were warped with.
+    """
     box = warped.groupBy("scene_id").agg(F.min("gx").alias("gx0"), F.max("gx").alias("gx1"),
                                          F.min("gy").alias("gy0"), F.max("gy").alias("gy1"))
     box = broadcast_if_small(box)
     pixels = warped.join(box, "scene_id").select("scene_id", (F.col("gx") - F.col("gx0")).cast("int").alias("px"),
                                                  (F.col("gy1") - F.col("gy")).cast("int").alias("py"), "evi")
-    step = F.abs("dx") / METRES_PER_DEGREE
+    step = F.abs("dx") / METRES_PER_DEGREE if step_deg is None else F.lit(float(step_deg))
     placed = meta.join(box, "scene_id").withColumns({
         "epsg": F.lit(4326), "width": (F.col("gx1") - F.col("gx0") + 1).cast("int"),
         "height": (F.col("gy1") - F.col("gy0") + 1).cast("int"), "x0": F.col("gx0") * step, "dx": step,

@@ -26,6 +26,7 @@ from verdure.operators import validation as VAL
 from verdure.operators import vegetation as V
 from verdure.operators import warp as W
 from verdure.session import broadcast_if_small, cut_lineage, job_store, scratch_path
+from verdure.sources import geotiff as GT
 from verdure.sources.tables import read_table
 
 RUN_DAY = dt.date(2020, 1, 15)
@@ -83,6 +84,10 @@ def process_evi(pixels: DataFrame, meta: DataFrame, objects: DataFrame, source:
     warped_n = raster.groupBy("scene_id").agg(F.count_if(F.col("evi").isNotNull()).alias("warped_valid_px"))
     blocks = RA.tile_blocks(raster, placed)
     blocks.write.mode("overwrite").partitionBy("scene_id").parquet(f"{store}/blocks")
+    blocks = masked.sparkSession.read.schema(blocks.schema).parquet(f"{store}/blocks")
+    # The files are in place before the ledger names them.
+    paths = PB.granule_summary(raster, m, run_day, publish_root).select("scene_id", F.col("location").alias("path"))
+    GT.write_geotiffs(blocks, placed, paths).write.mode("overwrite").parquet(f"{store}/files")
     block_n = blocks.groupBy("scene_id").agg(F.count(F.lit(1)).alias("blocks"))
     ov = RA.overviews(raster, placed)
     ov.write.mode("overwrite").partitionBy("level").parquet(f"{store}/overviews")
@@ -131,6 +136,43 @@ def warp_to_wgs84(spark: SparkSession, root: str) -> DataFrame:
     return W.warp_to_wgs84(V.masked_evi(pixels, meta), meta)
 
 
+GRID_STEP_DEG = 0.00025
+
+
+def geoprocess(masked: DataFrame, meta: DataFrame, store: str) -> DataFrame:
+    """Write the raster of every scene that is published, and return where each lies and what it holds.
+
+    ``store`` gets ``tiles`` (512 x 512 blocks, -9999 for no data), ``overviews``, ``statistics`` and ``errors``,
+    the scenes without any cell on the longitude/latitude grid.
+    """
+    spark = masked.sparkSession
+    utm = W.utm_scenes(meta)
+    warped = cut_lineage(W.warp_to_wgs84(masked, utm, GRID_STEP_DEG))
+    raster, placed = W.as_raster(warped, utm, GRID_STEP_DEG)
+    tiles = RA.tile_blocks(raster, placed).withColumn(
+        "cells", F.transform("cells", lambda v: F.coalesce(v, F.lit(GT.NODATA).cast("float"))))
+    tiles.write.mode("overwrite").partitionBy("scene_id").parquet(f"{store}/tiles")
+    RA.overviews(raster, placed).write.mode("overwrite").partitionBy("level").parquet(f"{store}/overviews")
+    side = lambda name: F.ceil(F.col(name) / RA.TILE)
+    box = placed.select("scene_id", F.col("x0").alias("west"), F.col("y0").alias("north"), "width", "height",
+                        (side("width") * side("height")).alias("tiles"))
+    stats = V.raster_stats(raster).withColumnRenamed("valid_pixels", "valid_cells")
+    out = masked.select("scene_id").distinct().join(box.join(stats, "scene_id"), "scene_id", "left").na.fill(
+        0, ["width", "height", "valid_cells", "tiles"])
+    out.select("scene_id", "west", "north", "width", "height", "valid_cells", "min_evi", "max_evi", "mean_evi", "std_evi",
+               "tiles").write.mode("overwrite").parquet(f"{store}/statistics")
+    done = spark.read.parquet(f"{store}/statistics")
+    done.where("width = 0").select("scene_id", F.lit("no cell on the grid").alias("error")).write.mode("overwrite").parquet(
+        f"{store}/errors")
+    return done
+
+
+def geoprocess_evi(spark: SparkSession, root: str) -> DataFrame:
+    """Reprojected, tiled EVI rasters of all scenes, with overviews and statistics."""
+    pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
+    return geoprocess(V.masked_evi(pixels, meta), meta, job_store(spark, "geoprocess", root))
+
+
 def publish_granules(spark: SparkSession, root: str) -> DataFrame:
     """Publish the masked EVI of every scene under the run's month folder and ledger."""
     pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
@@ -152,8 +194,6 @@ def merge_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def write_geotiffs(spark: SparkSession, root: str) -> DataFrame:
     """Write one GeoTIFF of masked EVI per scene; returns a status row per file."""
-    from verdure.sources import geotiff as GT
-
     pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
     store = scratch_path(spark, "geotiff")
     blocks = RA.tile_blocks(V.masked_evi(pixels, meta), meta)

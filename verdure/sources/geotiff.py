@@ -25,9 +25,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from verdure.session import broadcast_if_small, ship_package
+from verdure.session import broadcast_if_small, mounted_path, ship_package
 
 NODATA = -9999.0
+GEOGRAPHIC = 4326
 TILE = 512
 
 _SHORT, _LONG, _DOUBLE, _ASCII = 3, 4, 12, 2
@@ -63,7 +64,7 @@ def _ifd(entries, data_start):
 
 class _SceneWriter:
     def __init__(self, path, meta):
-        self.path = path
+        self.path = path = mounted_path(path)
         self.tmp = f"{path}.part-{uuid.uuid4().hex[:8]}"
         os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
         self.fh = open(self.tmp, "wb")
@@ -98,7 +99,9 @@ class _SceneWriter:
             if k not in self.written:
                 self._put(k % self.nx, k // self.nx, empty)
         m = self.meta
-        geokeys = [1, 1, 0, 3, 1024, 0, 1, 1, 1025, 0, 1, 1, 3072, 0, 1, int(m["epsg"])]
+        # Model type and code key: 2 and 2048 for longitude/latitude, 1 and 3072 for projected coordinates.
+        model, code = (2, 2048) if m["epsg"] == GEOGRAPHIC else (1, 3072)
+        geokeys = [1, 1, 0, 3, 1024, 0, 1, model, 1025, 0, 1, 1, code, 0, 1, int(m["epsg"])]
         entries = [
             (256, _LONG, [self.w]), (257, _LONG, [self.h]), (258, _SHORT, [32]), (259, _SHORT, [8]),
             (262, _SHORT, [1]), (277, _SHORT, [1]), (284, _SHORT, [1]), (317, _SHORT, [1]),
@@ -202,7 +205,7 @@ def decode_geotiff(path: str, buf: bytes, block: int = TILE):
     geo = t.get(34735, [])
     epsg = None
     for k in range(4, len(geo), 4):
-        if geo[k] == 3072:
+        if geo[k] in (2048, 3072):
             epsg = geo[k + 3]
     img = np.empty((h, w), dtype=np.float64)
 
