@@ -23,7 +23,7 @@ KINDS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,
 
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
-# Character classes: the symbols counted and the entropy in bits that a window must reach.
+# Character classes: the symbols counted and the entropy in bits that a window must reach.  Hex digits count alike in either case.
 HEX_SYMBOLS, HEX_BITS = "0123456789abcdef", 2.9
 MIXED_SYMBOLS, MIXED_BITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.6
 # Strings of these forms are identifiers, dates or placeholders rather than secrets.
@@ -70,7 +70,8 @@ def dense_part(candidate: Column) -> Column:
     With counts c of the symbols in a window of W characters, the entropy is
     log2(W) - sum(c * log2(c)) / W.  Only two counts change per step, and so do two terms.
     """
-    is_hex = candidate.rlike("^[0-9a-f]+$")
+    is_hex = candidate.rlike("^[0-9a-fA-F]+$")
+    candidate = F.when(is_hex, F.lower(candidate)).otherwise(candidate)
     symbols = F.when(is_hex, HEX_SYMBOLS).otherwise(MIXED_SYMBOLS)
     bits = F.when(is_hex, HEX_BITS).otherwise(MIXED_BITS)
     term = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
