@@ -3,8 +3,8 @@
 Patterns find assignments (``token = ...``), access keys and long hexadecimal strings.  Any other
 long string of letters and digits is a candidate for the entropy test: a window slides over it,
 symbol counts are updated for the character that enters and the one that leaves, and the part
-where Shannon entropy reaches the threshold of the string's character class is reported, unless
-an allow-list names its form as harmless.  Everything is built-in Spark SQL.
+where Shannon entropy reaches the threshold of the string's character class is reported.  Forms
+that an allow-list names as harmless are left out, but not what stands beside them.  Everything is built-in Spark SQL.
 
 Positions count Unicode code points from 0; ends are exclusive.
 """
@@ -26,13 +26,18 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]
 # Character classes: the symbols counted and the entropy in bits that a window must reach.  Hex digits count alike in either case.
 HEX_SYMBOLS, HEX_BITS = "0123456789abcdef", 2.9
 MIXED_SYMBOLS, MIXED_BITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.6
-# Strings of these forms are identifiers, dates or placeholders rather than secrets.
+# Strings that have one of these forms from end to end are identifiers or dated names rather than secrets.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"(?i)example|placeholder|0123456789|abcdefghij",
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}[0-9-]*Z?)?([-_/]([A-Za-z][a-z]{0,14}|[0-9]{1,8}))*$",
     r"^[A-Za-z]+([-_/][A-Za-z]+)*[-_/]?[0-9]{1,8}$",
 ]
+# A name with one of these words is a placeholder.  What stands beside it, as in a path, is tested
+# if it has a name long enough for a key; shorter ones are taken for pieces of the same placeholder.
+PLACEHOLDER = r"(?i:example|placeholder|0123456789|abcdefghij)"
+NAME = rf"(?![A-Za-z0-9+]*{PLACEHOLDER})[A-Za-z0-9+]++"
+BESIDE = rf"(?<![A-Za-z0-9+]){NAME}(?:[/_=-]++{NAME})*+"
+KEY_LIKE = rf"^(?=.*[0-9])(?=.*[A-Za-z]).*[A-Za-z0-9+]{{{WINDOW}}}"
 
 MARK, STAND_IN = "\x01", "\x02"
 SPAN = "struct<start:int,end:int,text:string>"
@@ -106,13 +111,18 @@ def dense_part(candidate: Column) -> Column:
     return F.aggregate(pairs, start, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
 
-def entropy_spans(text: Column) -> Column:
-    """Dense parts of candidate strings that no allow-list form covers."""
+def candidates(text: Column) -> Column:
+    """Strings for the entropy test: long runs of letters and digits, without what is harmless in them."""
     harmless = lambda c: F.exists(F.array(*map(F.lit, ALLOWED)), lambda form: F.regexp(c, form))
-    tested = F.transform(
-        F.filter(matches(text, CANDIDATE), lambda c: ~harmless(c["text"])),
-        lambda c: F.struct(c["start"].alias("at"), dense_part(c["text"]).alias("part")),
-    )
+    moved = lambda part, by: F.struct((part["start"] + by).alias("start"), (part["end"] + by).alias("end"), part["text"].alias("text"))
+    beside = lambda c: F.transform(matches(c["text"], BESIDE, lambda part: part.rlike(KEY_LIKE)), lambda part: moved(part, c["start"]))
+    runs = F.transform(matches(text, CANDIDATE), lambda c: F.when(c["text"].rlike(PLACEHOLDER), beside(c)).otherwise(F.array(c)))
+    return F.filter(F.flatten(runs), lambda c: ~harmless(c["text"]))
+
+
+def entropy_spans(text: Column) -> Column:
+    """Dense parts of the candidate strings."""
+    tested = F.transform(candidates(text), lambda c: F.struct(c["start"].alias("at"), dense_part(c["text"]).alias("part")))
     return F.transform(
         F.filter(tested, lambda c: c["part"]["first"].isNotNull()),
         lambda c: F.struct((c["at"] + c["part"]["first"]).alias("start"), (c["at"] + c["part"]["last"]).alias("end")),
