@@ -3,10 +3,13 @@
 An item of length m may differ from a passage by k edits.  Cut into k + 1 pieces, it keeps at least
 one piece unchanged (pigeonhole), so one pass with an Aho-Corasick automaton of all pieces finds
 every place worth a look.  There, Myers' bit-parallel algorithm gives the exact edit distance.
+Short items prove a leak only if they occur unchanged and as words of their own.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,8 +24,10 @@ from verdure.session import ship_package
 
 # Edits allowed per character of an item.
 EDIT_SHARE = 0.08
-# Items shorter than this are too common to prove a leak and are not searched.
-MIN_ITEM_CHARS = 40
+# Items shorter than this must occur unchanged and may not begin or end inside a word.
+SHORT_ITEM_CHARS = 40
+# Thai, Lao, Myanmar, Khmer, Chinese and Japanese are written without spaces: words can end at any character.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 # Items searched in one pass over the documents; more items take more passes.
 BLOCK_ITEMS = 20_000
 
@@ -32,6 +37,16 @@ def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def in_word(c: str) -> bool:
+    """Whether ``c`` is a letter, mark or digit of a script that puts spaces between words."""
+    return unicodedata.category(c)[0] in "LMN" and not UNSPACED.match(c)
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return not any(0 < at < len(text) and in_word(text[at - 1]) and in_word(text[at]) for at in (start, end))
+
+
 def best_distance(item: str, text: str) -> int:
     """Smallest edit distance between ``item`` and any part of ``text`` (Myers 1999, one bit per item character)."""
     places = defaultdict(int)
@@ -58,7 +73,8 @@ class ItemSearch:
         import ahocorasick
 
         self.items = items
-        self.budgets = [int(len(item) * edit_share) for item in items]
+        self.short = [len(item) < SHORT_ITEM_CHARS for item in items]
+        self.budgets = [0 if short else int(len(item) * edit_share) for item, short in zip(items, self.short)]
         pieces = defaultdict(list)
         for number, (item, budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(item) * k // (budget + 1) for k in range(budget + 2)]
@@ -72,11 +88,14 @@ class ItemSearch:
     def found(self, text: str | None) -> dict[int, int]:
         """Numbers of the items in ``text`` with their smallest distance."""
         text = normalised(text)
-        starts = defaultdict(set)
+        starts, whole = defaultdict(set), {}
         for at, uses in self.automaton.iter(text):
             for number, end in uses:
-                starts[number].add(at + 1 - end)
-        return {n: d for n, own in starts.items() if (d := self.distance(n, sorted(own), text)) <= self.budgets[n]}
+                if not self.short[number]:
+                    starts[number].add(at + 1 - end)
+                elif number not in whole and stands_alone(text, at + 1 - end, at + 1):
+                    whole[number] = 0
+        return whole | {n: d for n, own in starts.items() if (d := self.distance(n, sorted(own), text)) <= self.budgets[n]}
 
     def distance(self, number: int, starts: list[int], text: str) -> int:
         """Smallest distance near the given starts; starts within one budget share a window."""
@@ -101,7 +120,7 @@ def search(block: Broadcast, edit_share: float) -> ItemSearch:
 def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> Iterator[list[tuple]]:
     """The searchable items (id, normalised text), in blocks of bounded size."""
     rows = ((row[0], normalised(row[1])) for row in benchmark.select(id_col, text_col).toLocalIterator())
-    rows = (row for row in rows if len(row[1]) >= MIN_ITEM_CHARS)
+    rows = (row for row in rows if any(map(str.isalnum, row[1])))
     while block := list(islice(rows, size)):
         yield block
 
@@ -124,7 +143,8 @@ def find_items(
 ) -> DataFrame:
     """Each pair of a document and a benchmark item that it holds, with the edit ``distance``.
 
-    Case and white space are ignored.  Items whose text is null or under 40 characters are not searched.
+    Case and white space are ignored.  Items under 40 characters must occur unchanged, as words of their own;
+    a single common word is thus found in every document that uses it.  Items without a letter or digit are not searched.
     Repeated documents or items give repeated rows; documents without an item give none.
     """
     spark = docs.sparkSession
