@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdure.llm.common import text_slices
@@ -137,16 +137,25 @@ def parser(samples: Broadcast) -> CrossParser:
 
 
 def sample_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", sample_bytes: int = SAMPLE_BYTES) -> dict[str, bytes]:
-    """About ``sample_bytes`` of whole texts per language, chosen by a hash of the text.
+    """About ``sample_bytes`` of text per language, chosen by a hash of the text.
 
-    The samples are the model.  Texts longer than a quarter of a sample are not taken, so that no sample
-    consists of one text; rows without a language or a text teach nothing.
+    The samples are the model.  Texts longer than a quarter of a sample take part as passages, each drawn on its own.
+    Copies count once, and a language with less text than a sample is taken whole; rows without a language or a
+    text teach nothing.
     """
-    size = F.octet_length(text_col)
-    usable = docs.where(F.col(lang_col).isNotNull() & (size > 0) & (size <= sample_bytes // 4)).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    totals = usable.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("total"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = usable.join(F.broadcast(totals), "lang").where(draw * F.col("total") < 2 * sample_bytes).select("lang", "text", draw.alias("draw"))
+    # A character has at most 4 bytes, so that a passage stays within a quarter of a sample.
+    passages = F.when(F.octet_length(text_col) <= sample_bytes // 4, F.array(text_col)).otherwise(
+        F.regexp_extract_all(text_col, F.lit(f"(?s).{{1,{max(sample_bytes // 16, 1)}}}"), F.lit(0))
+    )
+    usable = docs.where(F.col(lang_col).isNotNull() & (F.octet_length(text_col) > 0)).select(F.col(lang_col).alias("lang"), F.explode(passages).alias("text"))
+    # Level n holds the draws of n binary digits, about half of all text in the highest; low levels are taken until they suffice.
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    usable = usable.select("lang", "text", draw.alias("draw"), F.length(F.bin(draw)).alias("level"))
+    distinct = usable.select("lang", "level", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")).distinct()
+    below = F.sum("size").over(Window.partitionBy("lang").orderBy("level").rowsBetween(Window.unboundedPreceding, -1))
+    levels = distinct.groupBy("lang", "level").agg(F.sum("size").alias("size")).withColumn("below", F.coalesce(below, F.lit(0)))
+    needed = levels.where(F.col("below") < 2 * sample_bytes).select("lang", "level")
+    chosen = usable.join(F.broadcast(needed), ["lang", "level"]).select("lang", "text", "draw")
     samples = defaultdict(bytes)
     for row in sorted(chosen.distinct().collect(), key=lambda row: (row["lang"], row["draw"], row["text"])):
         if len(samples[row["lang"]]) < sample_bytes:
