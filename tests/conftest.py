@@ -38,3 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def root():
     return data_root("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_root():
+    return data_root("sf0.001")

@@ -5,7 +5,6 @@ import math
 from collections import defaultdict
 
 import numpy as np
-from conftest import data_root
 
 from verdure.operators import field_series as FS
 from verdure.operators import vegetation as V
@@ -53,8 +52,8 @@ def parsed(wkt):
     return [[[tuple(map(float, p.split())) for p in ring.split(",")] for ring in part.split("),(")] for part in texts]
 
 
-def test_stats_match_a_count_of_every_cell(spark):
-    root = data_root("sf0.001")
+def test_stats_match_a_count_of_every_cell(spark, small_root):
+    root = small_root
     scenes = read_table(spark, root, "field_scenes")
     evi = defaultdict(dict)
     for r in V.masked_evi(read_table(spark, root, "field_pixels"), scenes).collect():

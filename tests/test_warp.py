@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from conftest import data_root
 from pyspark.sql import functions as F
 
 from verdure.operators import vegetation as V
@@ -29,9 +28,9 @@ def test_no_row_is_cut_at_the_central_meridian(spark):
     assert tuple(box) == (0, 0, m.width, m.height) and raster.count() == warped.count()
 
 
-def test_the_published_raster_is_complete(spark):
+def test_the_published_raster_is_complete(spark, small_root):
     """Tiles, overviews and statistics hold the same reprojected cells; a scene outside UTM is reported."""
-    root = data_root("sf0.001")
+    root = small_root
     meta = read_table(spark, root, "field_scenes").orderBy("scene_id").limit(2)
     first, second = (r.scene_id for r in meta.collect())
     meta = meta.withColumn("epsg", F.when(F.col("scene_id") == second, 3857).otherwise(F.col("epsg")))
