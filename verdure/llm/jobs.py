@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdure.llm import chat, decontaminate, language_model, mixing, quality, secret_scan, simhash, tokens, toxicity
+from verdure.llm import (
+    chat, decontaminate, filter_audit, language_model, mixing, quality, secret_scan, simhash, token_alignment, tokens, toxicity, warc,
+)
 from verdure.llm import language_id as languages
 from verdure.llm.common import crc_remainder
 from verdure.sources.tables import read_table
@@ -77,3 +79,28 @@ def source_mixing(spark: SparkSession, data_root: str) -> DataFrame:
     """Which documents a training run uses in which epoch and order, small sources up to twice."""
     docs = read_table(spark, data_root, "documents").select("doc_id", "source", "text")
     return mixing.mix(docs).drop("text")
+
+
+def vocabulary_alignment(spark: SparkSession, data_root: str) -> DataFrame:
+    """How the tokens of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` overlap in every document; both lie in TOKENIZER_DIR."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = read_table(spark, data_root, "documents").select("doc_id", "text")
+    table = token_alignment.write_pairs(token_alignment.count_pairs(docs, *paths))
+    found = token_alignment.with_alignment(docs, table, *paths, hashed=True)
+    return found.select("row.doc_id", *token_alignment.FOUND, F.col("groups").alias("groups_sha256"))
+
+
+def page_archives(spark: SparkSession, data_root: str) -> DataFrame:
+    """Write all pages to web archives, read these back, and describe the payload of every record."""
+    pages = read_table(spark, data_root, "pages")
+    records = warc.payload_summary(warc.read_archives(warc.write_archives(pages, "page_id", "url", "html")))
+    number = lambda name: F.col(name).cast(pages.schema["page_id"].dataType)
+    return records.select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "intact"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_root: str) -> DataFrame:
+    """What five text filters remove at each step of all their orders, per language."""
+    facts = filter_audit.text_filters(read_table(spark, data_root, "documents"), read_table(spark, data_root, "labels"))
+    return filter_audit.audit(facts, {name: F.col(name) for name in "ABCDE"}, F.col("part"), F.col("good"), F.col("toxic"))
