@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from verdure.llm.common import mixed, stored, text_slices
 from verdure.llm.language_model import mounted, save, shard_of, sums
+from verdure.llm.tokens import by_bytes
 from verdure.session import scratch_path, ship_package
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 PIECES = re.compile(r"(?= [A-Za-z])(?<=[A-Za-z])")
 # Pairs of token ids in one file of the table that workers map into memory.
 SHARD_PAIRS = 4_000_000
@@ -99,7 +100,7 @@ class Aligner:
 
     def align(self, pieces: list[str]) -> Aligned:
         """Encode and align pieces that start with a space, which B adds by itself."""
-        ids_a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
+        ids_a = [e.ids for batch in by_bytes(pieces) for e in self.a.encode_batch_fast(batch, add_special_tokens=False)]
         ids_b = self.b.encode([piece[1:] for piece in pieces], num_threads=1)
         text = lambda ids, tokens: b"".join(map(tokens.__getitem__, ids))
         fine = np.array([text(a, self.bytes_a) == p.encode() == text(b, self.bytes_b) for p, a, b in zip(pieces, ids_a, ids_b)], bool)
