@@ -52,10 +52,12 @@ def test_figures_match_a_comparison_of_all_tokens(spark, paths):
     found = [overlaps(text, paths) for text in rows]
     counts = collections.Counter(link for own in found if own for link in own[3])
     most = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
-    table = T.write_pairs(T.count_pairs(docs, *paths))
     for hashed in (False, True):
-        for row in T.with_alignment(docs, table, *paths, hashed=hashed).collect():
-            own = found[row.row.doc_id]
+        slices = T.align_texts(docs, *paths, hashed=hashed)
+        rows_found = T.with_counts(slices, T.write_pairs(T.count_pairs(slices))).collect()
+        assert sorted(row.id for row in rows_found) == list(range(len(rows)))
+        for row in rows_found:
+            own = found[row.id]
             if own is None:
                 assert (row.n_a, row.n_b, row.n_groups, row.n_links, row.n_best, row.count_sum, row.groups) == (0, 0, 0, 0, 0, 0, "")
                 continue
@@ -75,9 +77,8 @@ def test_pointers_reach_the_end_of_long_chains():
 
 
 def test_empty_tables_and_clashing_names(spark, paths):
-    docs = spark.createDataFrame([], "doc_id long, text string, n_a long, row int, found string")
-    table = T.write_pairs(T.count_pairs(docs, *paths))
-    assert T.with_alignment(docs, table, *paths).count() == 0
-    one = spark.createDataFrame([(1, "some text", 5, 6, "x"), (None, None, None, None, None)], docs.schema)
-    rows = T.with_alignment(one, table, *paths).collect()
-    assert sorted((r.n_a, r.count_sum) for r in rows) == [(0, 0), (2, 0)]
+    schema = "doc_id long, text string, n_a long, row int, docs string"
+    for rows, expected in ([], []), ([(1, "some text", 5, 6, "x"), (None, None, None, None, None)], [(0, 0), (2, 2)]):
+        slices = T.align_texts(spark.createDataFrame(rows, schema), *paths)
+        found = T.with_counts(slices, T.write_pairs(T.count_pairs(slices))).collect()
+        assert sorted((r.n_a, r.count_sum) for r in found) == expected

@@ -84,10 +84,9 @@ def source_mixing(spark: SparkSession, data_root: str) -> DataFrame:
 def vocabulary_alignment(spark: SparkSession, data_root: str) -> DataFrame:
     """How the tokens of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` overlap in every document; both lie in TOKENIZER_DIR."""
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    docs = read_table(spark, data_root, "documents").select("doc_id", "text")
-    table = token_alignment.write_pairs(token_alignment.count_pairs(docs, *paths))
-    found = token_alignment.with_alignment(docs, table, *paths, hashed=True)
-    return found.select("row.doc_id", *token_alignment.FOUND, F.col("groups").alias("groups_sha256"))
+    slices = token_alignment.align_texts(read_table(spark, data_root, "documents"), *paths, hashed=True)
+    found = token_alignment.with_counts(slices, token_alignment.write_pairs(token_alignment.count_pairs(slices)))
+    return found.select(F.col("id").alias("doc_id"), *token_alignment.FOUND, F.col("groups").alias("groups_sha256"))
 
 
 def page_archives(spark: SparkSession, data_root: str) -> DataFrame:

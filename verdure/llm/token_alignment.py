@@ -7,7 +7,9 @@ the group.  A pair of token ids that often overlap corresponds, which helps to c
 token statistics from one vocabulary to the other.
 
 Texts are taken apart before single spaces between two letters.  Both kinds of tokenizer always start
-a token there, so each distinct piece of a batch is encoded and aligned once.
+a token there, so each distinct piece of a slice of texts is encoded and aligned once.  The links of these
+pieces are stored with the numbers of the pieces that make up each text, so that counts over the whole corpus
+reach the texts without a second encoding.
 """
 
 from __future__ import annotations
@@ -149,12 +151,48 @@ def distinct_pieces(texts: list[str | None]) -> tuple[list[str], list[np.ndarray
     return list(known), [np.array(numbers, np.int64) for numbers in own]
 
 
-def aligned_slices(texts: pa.Array, paths: tuple[str, str]) -> Iterator[tuple[Aligned, list[np.ndarray]]]:
-    """Aligned pieces of a few megabytes of text at a time; texts that a tokenizer alters have no pieces."""
-    for start, stop in text_slices(texts, SLICE_BYTES):
-        pieces, own = distinct_pieces(texts.slice(start, stop - start).to_pylist())
-        found = aligner(*paths).align(pieces)
-        yield found, [numbers if found.fine[numbers].all() else numbers[:0] for numbers in own]
+def align_texts(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", text_col: str = "text", hashed: bool = False) -> DataFrame:
+    """Encode and align all texts: one stored row for each slice of them.
+
+    ``docs`` lists the slice's documents with their figures, ``pieces`` the numbers of their pieces one text after the
+    other, ``links`` the linked ids of all pieces, and ``sizes`` how many links each piece has.
+    """
+    ship_package(docs.sparkSession)
+    figures = [(name, pa.int64()) for name in FOUND[:4]]
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.columns
+            for start, stop in text_slices(texts, SLICE_BYTES):
+                pieces, own = distinct_pieces(texts.slice(start, stop - start).to_pylist())
+                found = aligner(path_a, path_b).align(pieces)
+                own = [numbers if found.fine[numbers].all() else numbers[:0] for numbers in own]
+                counts = np.array([found.counts[numbers].sum(axis=0) for numbers in own], np.int64).reshape(-1, len(figures))
+                lists = pa.array([listed([found.groups[i] for i in numbers], hashed) for numbers in own], pa.string())
+                rows = pa.StructArray.from_arrays(
+                    [ids.slice(start, stop - start), *map(pa.array, counts.T.copy()), pa.array(list(map(len, own)), pa.int64()), lists],
+                    ["id", *FOUND[:4], "n_pieces", "groups"])
+                packed = (np.concatenate(own).astype(np.uint32), found.links, np.bincount(found.piece_of_link, minlength=len(pieces)).astype(np.uint32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays([0, len(rows)], rows), *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
+                    ["docs", "pieces", "links", "sizes"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    doc = ", ".join([f"id: {kind}", *(f"{name}: long" for name in [*FOUND[:4], "n_pieces"]), "groups: string"])
+    slices = docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(align, f"docs array<struct<{doc}>>, pieces binary, links binary, sizes binary")
+    return stored(slices, "aligned-texts")
+
+
+def listed(groups: list[bytes], hashed: bool) -> str:
+    """The groups of a text's pieces as one list, or the list's SHA-256."""
+    joined = b";".join(groups)
+    return hashlib.sha256(joined).hexdigest() if hashed and groups else joined.decode()
+
+
+def unpacked(pieces: bytes, links: bytes, sizes: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The arrays of a stored slice: piece numbers, linked ids, and where the links of each piece start and end."""
+    bounds = np.append(0, np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64))
+    return np.frombuffer(pieces, np.uint32), np.frombuffer(links, np.uint64), bounds
 
 
 @dataclass(frozen=True)
@@ -165,22 +203,21 @@ class PairTable:
     shards: int
 
 
-def count_pairs(docs: DataFrame, path_a: str, path_b: str, text_col: str = "text") -> DataFrame:
-    """How often each token of A overlaps each token of B: (a, b, links, best).
+def count_pairs(slices: DataFrame) -> DataFrame:
+    """How often each token of A overlaps each token of B in aligned texts: (a, b, links, best).
 
     ``best`` marks the most frequent partners of an id of B, ties included.
     """
-    ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found, own in aligned_slices(batch.column(0), (path_a, path_b)):
-                uses = np.bincount(np.concatenate([*own, np.array([], np.int64)]), minlength=len(found.fine))
-                keys, links = sums(found.links, uses[found.piece_of_link])
-                a, b = (keys >> np.uint64(32)).astype(np.int32), (keys & np.uint64(0xFFFFFFFF)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(links.astype(np.int64))], ["a", "b", "links"])
-
-    parts = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "a int, b int, links long")
+        for row in (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
+            pieces, links, bounds = unpacked(*row)
+            uses = np.bincount(pieces, minlength=len(bounds) - 1)
+            keys, totals = sums(links, np.repeat(uses, np.diff(bounds)))
+            a, b = (keys >> np.uint64(32)).astype(np.int32), (keys & np.uint64(0xFFFFFFFF)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(totals.astype(np.int64))], ["a", "b", "links"])
+
+    parts = slices.select("pieces", "links", "sizes").mapInArrow(count, "a int, b int, links long")
     pairs = stored(parts.where("links > 0").groupBy("a", "b").agg(F.sum("links").alias("links")), "token-pairs")
     # One row for each id of B, so the vocabulary bounds the size of this side.
     most = F.broadcast(pairs.groupBy("b").agg(F.max("links").alias("most")))
@@ -234,39 +271,27 @@ def look_up(links: np.ndarray, table: PairTable) -> tuple[np.ndarray, np.ndarray
     return counts[where], best[where]
 
 
-def per_piece(found: Aligned, values: np.ndarray) -> np.ndarray:
-    """Sums of the values of each piece's links, which lie together."""
-    bounds = np.searchsorted(found.piece_of_link, np.arange(len(found.fine) + 1))
-    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[bounds])
-
-
-def with_alignment(
-    docs: DataFrame, table: PairTable, path_a: str, path_b: str, text_col: str = "text", hashed: bool = False
-) -> DataFrame:
-    """One row per document: the input row as ``row`` and the figures of its alignment.
+def with_counts(slices: DataFrame, table: PairTable) -> DataFrame:
+    """One row per document of the aligned texts: its ``id`` and the figures of its alignment.
 
     ``n_a`` and ``n_b`` count tokens, ``n_groups`` groups, ``n_links`` overlapping pairs of tokens, ``n_best`` those
     whose ids are best partners in ``table``; ``count_sum`` adds up the table's counts over all links.  ``groups``
-    lists the ids of all groups as ``a1,a2|b1;a3|b2,b3``, or is the SHA-256 of that list if ``hashed``, which
-    spares moving lists that are longer than their texts.  Texts that are null or empty, or that a tokenizer
-    alters, have zeros and an empty string.  Repeated rows are aligned alike; texts of any length are aligned whole.
+    lists the ids of all groups as ``a1,a2|b1;a3|b2,b3``, or is the SHA-256 of that list, which spares moving
+    lists that are longer than their texts.  Texts that are null or empty, or that a tokenizer alters, have zeros
+    and an empty string.  Repeated rows are aligned alike; texts of any length are aligned whole.
     """
-    ship_package(docs.sparkSession)
-    kinds = {**dict.fromkeys(FOUND, "long"), "groups": "string"}
-
-    def listed(groups: list[bytes]) -> str:
-        joined = b";".join(groups)
-        return hashlib.sha256(joined).hexdigest() if hashed and groups else joined.decode()
-
-    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
-    def align(texts: pa.Array) -> pa.Array:
-        figures, lists = [np.zeros((0, len(FOUND)), np.int64)], []
-        for found, own in aligned_slices(texts, (path_a, path_b)):
-            counts, best = look_up(found.links, table)
-            whole = np.column_stack([found.counts, per_piece(found, best), per_piece(found, counts)])
-            figures.append(np.array([whole[numbers].sum(axis=0) for numbers in own], np.int64).reshape(-1, len(FOUND)))
-            lists += [listed([found.groups[i] for i in numbers]) for numbers in own]
-        columns = [*map(pa.array, np.concatenate(figures).T.copy()), pa.array(lists, pa.string())]
-        return pa.StructArray.from_arrays(columns, list(kinds))
-
-    return docs.select(F.struct("*").alias("row"), align(F.col(text_col).cast("string")).alias("found")).select("row", "found.*")
+
+    @F.arrow_udf("array<struct<n_best: long, count_sum: long>>")
+    def count(per_doc: pa.Array, pieces: pa.Array, links: pa.Array, sizes: pa.Array) -> pa.Array:
+        out = []
+        for lengths, *row in zip(*(column.to_pylist() for column in (per_doc, pieces, links, sizes))):
+            numbers, own, bounds = unpacked(*row)
+            sums_of = lambda values: np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[bounds])[numbers]
+            ends = np.append(0, np.cumsum(lengths, dtype=np.int64))
+            count_sum, best = (np.diff(np.append(0, np.cumsum(sums_of(values)))[ends]).tolist() for values in look_up(own, table))
+            out.append([{"n_best": b, "count_sum": c} for b, c in zip(best, count_sum)])
+        return pa.array(out, pa.list_(pa.struct([("n_best", pa.int64()), ("count_sum", pa.int64())])))
+
+    found = slices.select("docs", count(F.col("docs.n_pieces"), "pieces", "links", "sizes").alias("found"))
+    both = found.select(F.explode(F.arrays_zip("docs", "found")).alias("x"))
+    return both.select("x.docs.id", *[f"x.docs.{name}" for name in FOUND[:4]], "x.found.n_best", "x.found.count_sum", "x.docs.groups")
