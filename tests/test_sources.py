@@ -53,3 +53,34 @@ def test_index_times_with_zone_and_long_fractions(spark):
         fh.write(",".join(names) + "\n" + ",".join(row.get(name, "") for name in names) + "\n")
     got = read_scene_index(spark, folder, "l7").first()
     assert (got.sensing_time, got.path, got.row) == (dt.datetime(2018, 1, 2, 10, 0, 0, 123456), 12, None)
+
+
+# Granule metadata made up for the test, cut down to what is read, with another prefix and attribute order than usual.
+GRANULE = """<?xml version="1.0"?><x:Tile xmlns:x="urn:t"><x:Geometric_Info><Tile_Geocoding>
+  <HORIZONTAL_CS_CODE> EPSG:32738 </HORIZONTAL_CS_CODE><!-- <Size resolution="20"><NROWS>1</NROWS></Size> -->
+  <Size resolution="10"><NROWS>8</NROWS><NCOLS>6</NCOLS></Size><Size metadata="b" resolution="20"><NCOLS>3</NCOLS><NROWS>4</NROWS></Size>
+  <Geoposition resolution="60"><ULX>9</ULX><ULY>9</ULY><XDIM>60</XDIM><YDIM>-60</YDIM></Geoposition>
+  <Geoposition resolution="20"><ULX>399960</ULX><ULY>7800040.5</ULY><XDIM>20</XDIM><YDIM>-20</YDIM></Geoposition></Tile_Geocoding>
+  <Tile_Angles><Sun_Angles_Grid><Zenith><VALUES>1 2</VALUES></Zenith></Sun_Angles_Grid><Mean_Sun_Angle>
+  <ZENITH_ANGLE unit="deg">30.5</ZENITH_ANGLE><AZIMUTH_ANGLE unit="deg">110.25</AZIMUTH_ANGLE></Mean_Sun_Angle></Tile_Angles>
+  </x:Geometric_Info></x:Tile>"""
+
+
+def test_broken_granule_files_go_to_quarantine(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = {
+        "good.SAFE": GRANULE, "cut.SAFE": GRANULE[:600], "trailing.SAFE": GRANULE + "<more/>", "no-angle.SAFE": GRANULE.replace("ZENITH", "OTHER"),
+        "text.SAFE": GRANULE.replace("7800040.5", "north"), "endless.SAFE": GRANULE.replace("399960", "inf"), "other": GRANULE,
+        "no-grid.SAFE": GRANULE.replace('b" resolution="20"', 'b" resolution="60"'),
+    }
+    for folder, text in files.items():
+        os.makedirs(f"{root}/scenes/{folder}/GRANULE/A")
+        with open(f"{root}/scenes/{folder}/GRANULE/A/MTD_TL.xml", "w") as fh:
+            fh.write(text)
+    rows = MD.granule_metadata(spark, f"{root}/scenes", f"{root}/parsed").collect()
+    assert [tuple(r) for r in rows] == [("good.SAFE", 32738, 3, 4, 399960.0, 7800040.5, 20.0, -20.0, 30.5, 110.25)]
+    problems = {r.path.split("/scenes/")[1].split("/")[0]: r.problem for r in spark.read.parquet(f"{root}/parsed").where("not usable").collect()}
+    assert set(problems) == set(files) - {"good.SAFE"}
+    assert problems["cut.SAFE"].startswith("not well-formed") and problems["trailing.SAFE"].startswith("not well-formed")
+    assert problems["no-angle.SAFE"] == "ZENITH_ANGLE is missing" and problems["text.SAFE"] == "ULY is no number"
+    assert problems["no-grid.SAFE"] == "NCOLS is missing" and problems["other"] == "not in a product folder"

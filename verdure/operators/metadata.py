@@ -1,17 +1,22 @@
 """Scene metadata parsed from the delivered side files, as a job over many files.
 
-Landsat MTL files are ``KEY = VALUE`` text; Sentinel-2 granule metadata is
-XML.  Both are read whole (one file per row) and parsed with built-in
-functions (``regexp_extract``, ``xpath``), giving the calibration and sun
-values the radiometry operators use, in the layout of the scene metadata
-table.
+Landsat MTL files are ``KEY = VALUE`` text and are parsed with ``regexp_extract``.
+Sentinel-2 granule metadata is XML, where one broken file must not end a run,
+so a small parser in the workers gives a value or a reason for each file.  Both
+give the georeferencing, calibration and sun values that the radiometry operators use.
 """
 
 from __future__ import annotations
 
+import math
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdure.session import ship_package
+
 # MTL keys of the values the processing uses: reflective band 1, the first thermal band.
 MTL_KEYS = {
     "sun_elevation": "SUN_ELEVATION", "sun_azimuth": "SUN_AZIMUTH",
@@ -59,6 +64,80 @@ def parse_granule_xml(texts: DataFrame) -> DataFrame:
                         .alias("acquired_at"), "path")
 
 
+GRANULE_FILE = "MTD_TL.xml"
+GRANULE_COLUMNS = {"epsg": "int", "width": "int", "height": "int", "x0": "double", "y0": "double", "dx": "double", "dy": "double",
+                   "sun_zenith": "double", "sun_azimuth": "double"}
+
+
+def granule_values(content: bytes, resolution: int = 20) -> dict:
+    """Georeferencing of the grid with ``resolution`` metres and the mean sun angles; raises ValueError with a reason."""
+    try:
+        root = ElementTree.fromstring(content)
+    except (ElementTree.ParseError, LookupError, ValueError) as problem:
+        raise ValueError(f"not well-formed: {problem}") from None
+    for node in root.iter():  # {name space}Tag to Tag
+        node.tag = node.tag.rpartition("}")[2]
+
+    def value(path: str, kind):
+        text = (root.findtext(path) or "").strip()
+        try:
+            number = kind(text)
+        except ValueError:
+            number = math.nan
+        if not math.isfinite(number):
+            raise ValueError(f"{path.split('/')[-1]} is {'no number' if text else 'missing'}")
+        return number
+
+    size, place = (f".//Tile_Geocoding/{name}[@resolution='{resolution}']" for name in ("Size", "Geoposition"))
+    return {
+        "epsg": value(".//Tile_Geocoding/HORIZONTAL_CS_CODE", lambda code: int(code.upper().removeprefix("EPSG:"))),
+        "width": value(f"{size}/NCOLS", int), "height": value(f"{size}/NROWS", int),
+        "x0": value(f"{place}/ULX", float), "y0": value(f"{place}/ULY", float),
+        "dx": value(f"{place}/XDIM", float), "dy": value(f"{place}/YDIM", float),
+        "sun_zenith": value(".//Mean_Sun_Angle/ZENITH_ANGLE", float), "sun_azimuth": value(".//Mean_Sun_Angle/AZIMUTH_ANGLE", float),
+    }
+
+
+def parse_granules(files: DataFrame, resolution: int = 20) -> DataFrame:
+    """(path, content) rows of granule metadata files to one row each: scene_id, its values, path and problem.
+
+    The scene is the product folder (``.SAFE``) that holds the file.  ``problem`` is null for usable files.
+    """
+    ship_package(files.sparkSession)
+    fields = {**GRANULE_COLUMNS, "problem": "string"}
+    kinds = pa.struct([(name, {"int": pa.int32(), "double": pa.float64(), "string": pa.string()}[kind]) for name, kind in fields.items()])
+
+    def found(content: bytes | None) -> dict:
+        try:
+            return granule_values(content or b"", resolution)
+        except ValueError as problem:
+            return {"problem": str(problem)}
+
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
+    def parse(contents: pa.Array) -> pa.Array:
+        return pa.array([found(content.as_py()) for content in contents], kinds)
+
+    scene = F.regexp_extract("path", r"([^/]+\.SAFE)/", 1)
+    rows = files.select(scene.alias("scene_id"), parse("content").alias("v"), "path").select("scene_id", "v.*", "path")
+    return rows.withColumn("problem", F.coalesce("problem", F.when(F.col("scene_id") == "", "not in a product folder")))
+
+
+def read_granule_files(spark: SparkSession, root: str) -> DataFrame:
+    """All granule metadata files under ``root`` as (path, content) rows."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", GRANULE_FILE).load(root)
+    return files.select("path", "content")
+
+
+def granule_metadata(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
+    """One row per Sentinel-2 scene under ``root``; unusable files go to the table ``quarantine`` with a reason.
+
+    The files are parsed once: both results are read back from what was written.
+    """
+    parsed = parse_granules(read_granule_files(spark, root)).withColumn("usable", F.col("problem").isNull())
+    parsed.write.mode("overwrite").partitionBy("usable").parquet(quarantine)
+    return spark.read.schema(parsed.schema).parquet(quarantine).where("usable").select("scene_id", *GRANULE_COLUMNS)
+
+
 def read_metadata_files(spark: SparkSession, path_glob: str) -> DataFrame:
     """Whole files as (path, value) rows, one row per file."""
     return (spark.read.text(path_glob, wholetext=True)

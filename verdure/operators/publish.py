@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from verdure.functions import keys as K
 from verdure.operators import catalog as C
 from verdure.operators import vegetation as V
+from verdure.session import cut_lineage
 
 LEDGER_COLUMNS = ("scene_id", "source", "location", "capture_date")
 
@@ -46,16 +47,17 @@ def publish_granules(masked: DataFrame, meta: DataFrame, run_day: dt.date, root:
                      store: str) -> tuple[DataFrame, DataFrame]:
     """Write granule data and ledger rows; return (summary, errors).
 
-    ``store`` holds ``granules`` (masked EVI partitioned by month and scene) and
-    ``ledger`` (Parquet).  Scenes without pixel rows are reported as errors and
-    get no ledger row.
+    ``store`` holds ``granules`` (masked EVI partitioned by month and scene), ``ledger`` and ``errors``, the
+    scenes of this run without pixel rows, which get no ledger row.  The pixels are computed once: counts are
+    taken from the written granules.
     """
     spark = masked.sparkSession
-    summary = granule_summary(masked, meta, run_day, root)
     month = f"{run_day:%Y%m}"
     data = masked.withColumn("month", F.lit(month))
     (V.spread_by_block(data).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month", "scene_id").parquet(f"{store}/granules"))
+    written = spark.read.schema(data.schema).parquet(f"{store}/granules").where(F.col("month") == month)
+    summary = cut_lineage(granule_summary(written, meta, run_day, root))
     published = summary.filter(F.col("pixel_rows") > 0).select(*LEDGER_COLUMNS)
     ledger_path = f"{store}/ledger"
     if _exists(spark, ledger_path):
@@ -64,6 +66,7 @@ def publish_granules(masked: DataFrame, meta: DataFrame, run_day: dt.date, root:
     published.write.mode("append").parquet(ledger_path)
     errors = summary.filter(F.col("pixel_rows") == 0).select(
         "scene_id", F.lit("scene has no pixel rows").alias("error"))
+    errors.write.mode("overwrite").parquet(f"{store}/errors")
     return summary, errors
 
 

@@ -3,8 +3,8 @@
 Per source the stage runs radiometry (angles, saturation, reflectance), a
 computed cloud mask, the masked EVI, reprojection to the global
 longitude/latitude grid, 512 x 512 tiling, overviews and statistics, then
-publishes granules into the month folder and the ledger and plans the
-archive sync.  Intermediate tables are written to the shared store so that a
+publishes granules into the month folder and the ledger and copies them to the
+archive.  A scene that can't be processed is recorded with a reason while the others continue.  Intermediate tables are written to the shared store so that a
 lost executor only recomputes from the last written step.
 """
 
@@ -55,11 +55,31 @@ def to_working_grid(pixels: DataFrame, meta: DataFrame, resolution: float) -> tu
     return moved, new_meta
 
 
+def scene_faults(pixels: DataFrame, meta: DataFrame) -> DataFrame:
+    """Scenes that can't be processed, each with the first reason that holds: (scene_id, error)."""
+    lacks = lambda *names: F.greatest(*[F.col(n).isNull().cast("int") for n in names], F.lit(0)) == 1
+    known = W.utm_scenes(meta).select(F.col("scene_id").alias("known")).distinct()
+    seen = pixels.select(F.col("scene_id").alias("seen")).distinct()
+    reason = (F.when(F.col("known").isNull(), "no UTM zone of WGS84")
+              .when(lacks("x0", "y0", "dx", "dy", "width", "height") | (F.col("dx") * F.col("dy") == 0), "no raster grid")
+              .when(lacks("refl_mult", "refl_add", "sun_elevation", "sun_azimuth") | (F.col("sun_elevation") <= 0), "no reflectance calibration")
+              .when((F.col("source") != "sentinel") & lacks("rad_mult", "rad_add", "k1", "k2"), "no thermal calibration")
+              .when(F.col("seen").isNull(), "scene has no pixel rows"))
+    checked = meta.join(known, F.col("scene_id") == F.col("known"), "left").join(seen, F.col("scene_id") == F.col("seen"), "left")
+    return checked.select("scene_id", reason.alias("error")).where("error IS NOT NULL")
+
+
 def process_evi(pixels: DataFrame, meta: DataFrame, objects: DataFrame, source: str, run_day: dt.date,
-                store: str, publish_root: str) -> DataFrame:
-    """Run the processing stage for one source; returns one summary row per scene."""
+                store: str, publish_root: str, archive_root: str) -> DataFrame:
+    """Run the processing stage for one source; returns one summary row per scene.
+
+    Published files are copied to ``archive_root``, where a rerun copies only what is missing or changed.
+    Scenes that fail keep a row with their ``error`` and are listed in the table ``errors`` under ``store``.
+    """
     K.check_source(source)
-    m = meta.filter(F.col("source") == source)
+    every = meta.filter(F.col("source") == source)
+    faults = cut_lineage(scene_faults(pixels, every))
+    m = every.join(faults, "scene_id", "left_anti").select(*meta.columns)
     px = R.distinct_pixels(pixels.join(m.select("scene_id"), "scene_id", "left_semi"))
     if source == "sentinel":
         px, m = to_working_grid(px, m, SENTINEL_RESOLUTION)
@@ -92,10 +112,11 @@ def process_evi(pixels: DataFrame, meta: DataFrame, objects: DataFrame, source:
     ov = RA.overviews(raster, placed)
     ov.write.mode("overwrite").partitionBy("level").parquet(f"{store}/overviews")
     summary, errors = PB.publish_granules(raster, m, run_day, publish_root, f"{store}/publish")
+    errors = cut_lineage(errors.unionByName(faults))
     errors.write.mode("overwrite").parquet(f"{store}/errors")
+    copied = TR.sync_archive(masked.sparkSession, publish_root, archive_root, suffixes=())
+    copied.write.mode("overwrite").parquet(f"{store}/archive_status")
     folders = objects.filter(F.col("bucket") == MIRROR_BUCKET[source])
-    archive = TR.archive_plan(folders, objects.limit(0).select("key", "size"), "orbit-archive")
-    archive.write.mode("overwrite").parquet(f"{store}/archive_plan")
     bands = VAL.classify_bands(folders).select(
         F.regexp_extract("key", r"([^/]+)/[^/]+$", 1).alias("scene_id"), "band").distinct().groupBy(
         "scene_id").agg(F.count(F.lit(1)).alias("band_files_listed"))
@@ -105,6 +126,7 @@ def process_evi(pixels: DataFrame, meta: DataFrame, objects: DataFrame, source:
            .join(bands, "scene_id", "left"))
     for e in extras:
         out = out.join(e, "scene_id", "left")
+    out = every.select("scene_id").join(out, "scene_id", "left").join(errors, "scene_id", "left")
     return out.withColumn("cloud_fraction", F.when(F.col("usable_px") > 0,
                                                    F.col("cloud_shadow_px") / F.col("usable_px")))
 
@@ -112,7 +134,7 @@ def process_evi(pixels: DataFrame, meta: DataFrame, objects: DataFrame, source:
 def _process_job(spark: SparkSession, root: str, source: str) -> DataFrame:
     pixels, meta, objects = (read_table(spark, root, n) for n in ("pixels", "scene_meta", "bucket_objects"))
     store = scratch_path(spark, f"process-{source}")
-    return process_evi(pixels, meta, objects, source, RUN_DAY, store, f"{store}/evi")
+    return process_evi(pixels, meta, objects, source, RUN_DAY, store, f"{store}/evi", f"{store}/archive")
 
 
 def process_l8_evi(spark: SparkSession, root: str) -> DataFrame:
