@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from verdure.plans.catalog import END_DAY, START_DAY
 from verdure.session import scratch_path
 from verdure.sources.tables import read_table
+from verdure.streaming import alerts as SA
 from verdure.streaming import completeness as SC
 from verdure.streaming import new_scenes as NS
 
@@ -30,3 +31,12 @@ def stream_scene_completeness(spark: SparkSession, root: str) -> DataFrame:
                                      f"{base}/state", f"{base}/checkpoint")
     q.awaitTermination()
     return SC.current_completeness(spark, lines, f"{base}/state")
+
+
+def stream_evi_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Fields whose vegetation fell sharply between clear scenes, after all imagery has streamed in."""
+    base = scratch_path(spark, "evi-alerts")
+    fields, scenes = read_table(spark, root, "fields"), read_table(spark, root, "field_scenes")
+    q = SA.start_alert_stream(spark, f"{root.rstrip('/')}/field_pixels.parquet*", fields, scenes, f"{base}/state", f"{base}/checkpoint")
+    q.awaitTermination()
+    return SA.current_alerts(spark, f"{base}/state")
