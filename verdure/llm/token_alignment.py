@@ -15,6 +15,7 @@ reach the texts without a second encoding.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -29,10 +30,9 @@ from pyspark.sql import functions as F
 
 from verdure.llm.common import mixed, stored, text_slices
 from verdure.llm.language_model import mounted, save, shard_of, sums
-from verdure.llm.tokens import by_bytes
 from verdure.session import scratch_path, ship_package
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 PIECES = re.compile(r"(?= [A-Za-z])(?<=[A-Za-z])")
 # Pairs of token ids in one file of the table that workers map into memory.
 SHARD_PAIRS = 4_000_000
@@ -50,6 +50,32 @@ def byte_of_character() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
 
+# Where byte-level vocabularies of this kind start a new word.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_level(path: str):
+    """An encoder for a byte-level vocabulary in a file of the ``tokenizers`` library, and the bytes of its tokens.
+
+    ``tiktoken`` encodes short pieces several times faster than that library.  It merges in the order of the
+    ids, so it gives the same tokens where ids follow the order of the merges, and other files are refused.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    model, byte = parts["model"], byte_of_character()
+    merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    if parts["pre_tokenizer"].get("type") != "ByteLevel" or parts.get("normalizer") or merged != sorted(merged):
+        raise ValueError(f"{path} is not a byte-level vocabulary with ids in the order of its merges")
+    special = {token["id"] for token in parts["added_tokens"]}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items() if i not in special}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}), tokens
+
+
 def terminals(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The last token of each token's group, as its position in ``ends_b``.
 
@@ -76,21 +102,13 @@ class Aligned:
 
 
 class Aligner:
-    """A byte-level tokenizer of the ``tokenizers`` library (A) beside a ``sentencepiece`` model (B)."""
+    """A byte-level vocabulary (A) beside a ``sentencepiece`` model (B)."""
 
     def __init__(self, path_a: str, path_b: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(path_a)
-        self.a.no_padding()
-        self.a.no_truncation()
-        self.a.encode_special_tokens = True
+        self.a, self.bytes_a = byte_level(path_a)
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
-        byte = byte_of_character()
-        vocabulary = map(self.a.id_to_token, range(self.a.get_vocab_size()))
-        self.bytes_a = [bytes(map(byte.get, token)) if token and byte.keys() >= set(token) else b"" for token in vocabulary]
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
@@ -102,7 +120,7 @@ class Aligner:
 
     def align(self, pieces: list[str]) -> Aligned:
         """Encode and align pieces that start with a space, which B adds by itself."""
-        ids_a = [e.ids for batch in by_bytes(pieces) for e in self.a.encode_batch_fast(batch, add_special_tokens=False)]
+        ids_a = list(map(self.a.encode_ordinary, pieces))
         ids_b = self.b.encode([piece[1:] for piece in pieces], num_threads=1)
         text = lambda ids, tokens: b"".join(map(tokens.__getitem__, ids))
         fine = np.array([text(a, self.bytes_a) == p.encode() == text(b, self.bytes_b) for p, a, b in zip(pieces, ids_a, ids_b)], bool)
