@@ -32,7 +32,7 @@ from verdure.llm.common import mixed, stored, text_slices
 from verdure.llm.language_model import mounted, save, shard_of, sums
 from verdure.session import scratch_path, ship_package
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 PIECES = re.compile(r"(?= [A-Za-z])(?<=[A-Za-z])")
 # Pairs of token ids in one file of the table that workers map into memory.
 SHARD_PAIRS = 4_000_000
@@ -207,10 +207,10 @@ def listed(groups: list[bytes], hashed: bool) -> str:
     return hashlib.sha256(joined).hexdigest() if hashed and groups else joined.decode()
 
 
-def unpacked(pieces: bytes, links: bytes, sizes: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The arrays of a stored slice: piece numbers, linked ids, and where the links of each piece start and end."""
-    bounds = np.append(0, np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64))
-    return np.frombuffer(pieces, np.uint32), np.frombuffer(links, np.uint64), bounds
+def unpacked(pieces: pa.Scalar, links: pa.Scalar, sizes: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The arrays of a stored slice, without copies: piece numbers, linked ids, and where the links of each piece start and end."""
+    array = lambda blob, kind: np.frombuffer(blob.as_buffer(), kind)
+    return array(pieces, np.uint32), array(links, np.uint64), np.append(0, np.cumsum(array(sizes, np.uint32), dtype=np.int64))
 
 
 @dataclass(frozen=True)
@@ -228,7 +228,7 @@ def count_pairs(slices: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
+        for row in (row for batch in batches for row in zip(*batch.columns)):
             pieces, links, bounds = unpacked(*row)
             uses = np.bincount(pieces, minlength=len(bounds) - 1)
             keys, totals = sums(links, np.repeat(uses, np.diff(bounds)))
@@ -302,10 +302,10 @@ def with_counts(slices: DataFrame, table: PairTable) -> DataFrame:
     @F.arrow_udf("array<struct<n_best: long, count_sum: long>>")
     def count(per_doc: pa.Array, pieces: pa.Array, links: pa.Array, sizes: pa.Array) -> pa.Array:
         out = []
-        for lengths, *row in zip(*(column.to_pylist() for column in (per_doc, pieces, links, sizes))):
+        for lengths, *row in zip(per_doc, pieces, links, sizes):
             numbers, own, bounds = unpacked(*row)
             sums_of = lambda values: np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[bounds])[numbers]
-            ends = np.append(0, np.cumsum(lengths, dtype=np.int64))
+            ends = np.append(0, np.cumsum(lengths.values.to_numpy(), dtype=np.int64))
             count_sum, best = (np.diff(np.append(0, np.cumsum(sums_of(values)))[ends]).tolist() for values in look_up(own, table))
             out.append([{"n_best": b, "count_sum": c} for b, c in zip(best, count_sum)])
         return pa.array(out, pa.list_(pa.struct([("n_best", pa.int64()), ("count_sum", pa.int64())])))
