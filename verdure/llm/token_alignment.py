@@ -194,6 +194,9 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id
                 yield pa.RecordBatch.from_arrays(
                     [pa.ListArray.from_arrays([0, len(rows)], rows), *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
                     ["docs", "pieces", "links", "sizes"])
+        # Workers live on for later stages, which need none of this.
+        aligner.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema[id_col].dataType.simpleString()
     doc = ", ".join([f"id: {kind}", *(f"{name}: long" for name in [*FOUND[:4], "n_pieces"]), "groups: string"])
