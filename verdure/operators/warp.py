@@ -1,21 +1,23 @@
 """Reprojection of UTM rasters to a global longitude/latitude grid (nearest neighbour).
 
-Each target pixel is mapped back to the source raster (target-to-source, so
-the output has no holes) with the forward UTM formulas as column expressions,
-then sampled by an equi join on the source pixel key.  Target pixels are
+Each source pixel looks for the target cells whose centres may lie in it, and keeps those that the
+forward UTM formulas do map into it.  Every target cell inside a raster is thus filled exactly once,
+without holes, and no pixel has to meet another one: there is no shuffle.  Target cells are
 snapped to one global grid of a fixed step, so rasters of different scenes
 line up and a mosaic is a plain aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdure.functions import projection as P
 from verdure.session import broadcast_if_small
 
 METRES_PER_DEGREE = 111320.0
+# A degree of latitude at the equator, where it is shortest.
+SHORTEST_DEGREE = 110570.0
 
 
 def utm_scenes(meta: DataFrame) -> DataFrame:
@@ -23,31 +25,19 @@ def utm_scenes(meta: DataFrame) -> DataFrame:
     return meta.where(F.col("epsg").between(32601, 32660) | F.col("epsg").between(32701, 32760))
 
 
-def footprint(meta: DataFrame) -> DataFrame:
-    """Per scene: the lon/lat box of the raster and the target step in degrees.
+def barrier(test: Column) -> Column:
+    """``test`` as a generated column: filters on it stay above the projections that it is computed from.
 
-    In UTM coordinates, the outermost points of an edge are its ends or where it crosses the zone's
-    central meridian or the equator, so those points are taken besides the corners.
+    Spark would otherwise move the filter below them and evaluate the UTM series once more for each use.
     """
-    corners = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (0, 1, 2) for j in (0, 1, 2)])
-    c = meta.select("scene_id", "epsg", "x0", "dx", "y0", "dy", "width", "height",
-                    P.zone_of("epsg").alias("zone"), P.is_south("epsg").alias("south"),
-                    F.explode(corners).alias("k"))
-    x1, y1 = F.col("x0") + F.col("dx") * F.col("width"), F.col("y0") + F.col("dy") * F.col("height")
-    equator = F.when(F.col("south"), F.lit(10_000_000.0)).otherwise(F.lit(0.0))
-
-    def nearest(value, a, b):
-        return F.greatest(F.least(a, b), F.least(F.greatest(a, b), value))
-
-    c = c.select("*", F.when(F.col("k.i") == 0, F.col("x0")).when(F.col("k.i") == 1, x1)
-                 .otherwise(nearest(F.lit(500_000.0), F.col("x0"), x1)).alias("cx"),
-                 F.when(F.col("k.j") == 0, F.col("y0")).when(F.col("k.j") == 1, y1)
-                 .otherwise(nearest(equator, F.col("y0"), y1)).alias("cy"))
-    c = P.inverse_df(c, "cx", "cy", "zone", "south", "clon", "clat")
-    keys = ["scene_id", "epsg", "x0", "dx", "y0", "dy", "width", "height"]
-    return c.groupBy(*keys).agg(F.min("clon").alias("lon0"), F.max("clon").alias("lon1"),
-                                F.min("clat").alias("lat0"), F.max("clat").alias("lat1")).withColumn(
-        "step", F.abs(F.col("dx")) / METRES_PER_DEGREE)
+    return F.explode_outer(F.array(test))
+
+
+def cells_within(centre: str, reach: str, step: str) -> Column:
+    """Numbers of the grid cells whose centres lie at most ``reach`` from ``centre``, one row each; NULL if none do."""
+    first = F.ceil((F.col(centre) - F.col(reach)) / F.col(step) - 0.5)
+    last = F.floor((F.col(centre) + F.col(reach)) / F.col(step) - 0.5)
+    return F.explode_outer(F.when(first <= last, F.sequence(first, last)))
 
 
 def warp_to_wgs84(masked: DataFrame, meta: DataFrame, step_deg: float | None = None) -> DataFrame:
@@ -56,29 +46,26 @@ def warp_to_wgs84(masked: DataFrame, meta: DataFrame, step_deg: float | None = N
     ``gx = floor(lon / step)``, ``gy = floor(lat / step)``; with ``step_deg``
     unset each scene uses its own pixel size converted at the equator.
     """
-    fp = footprint(meta)
-    if step_deg is not None:
-        fp = fp.withColumn("step", F.lit(float(step_deg)))
-    fp = fp.select("*", F.floor(F.col("lon0") / F.col("step")).cast("long").alias("gx0"),
-                   F.floor(F.col("lon1") / F.col("step")).cast("long").alias("gx1"),
-                   F.floor(F.col("lat0") / F.col("step")).cast("long").alias("gy0"),
-                   F.floor(F.col("lat1") / F.col("step")).cast("long").alias("gy1"))
-    rows = fp.select("*", F.explode(F.sequence("gy0", "gy1")).alias("gy")).repartition("scene_id", "gy")
-    grid = rows.select("*", F.explode(F.sequence("gx0", "gx1")).alias("gx"))
-    grid = grid.select("scene_id", "gx", "gy", "width", "height", "x0", "dx", "y0", "dy",
-                       ((F.col("gx") + 0.5) * F.col("step")).alias("lon"),
-                       ((F.col("gy") + 0.5) * F.col("step")).alias("lat"),
-                       P.zone_of("epsg").alias("zone"), P.is_south("epsg").alias("south"))
-    grid = P.forward_df(grid, "lon", "lat", "zone", "south")
-    # Non-nullable keys: no not-null filters are inferred and pushed below the projection,
-    # so the series is evaluated once per target pixel.
-    px = F.coalesce(F.floor((F.col("utm_x") - F.col("x0")) / F.col("dx")).cast("int"), F.lit(-1))
-    py = F.coalesce(F.floor((F.col("utm_y") - F.col("y0")) / F.col("dy")).cast("int"), F.lit(-1))
-    grid = grid.select("scene_id", "gx", "gy", "lon", "lat", px.alias("px"), py.alias("py"))
-    # Target pixels whose source pixel is outside the raster or absent find no partner and are dropped;
-    # masked source pixels come through with NULL.
-    out = grid.join(masked.select("scene_id", "px", "py", "evi"), ["scene_id", "px", "py"])
-    return out.select("scene_id", "gx", "gy", "lon", "lat", "evi")
+    step = F.abs("dx") / METRES_PER_DEGREE if step_deg is None else F.lit(float(step_deg))
+    # A circle around the pixel, somewhat larger than the pixel for the distortion of the projection.
+    radius = (F.hypot("dx", "dy") / 2 * 1.02 + 1) / SHORTEST_DEGREE
+    scenes = meta.select("scene_id", "x0", "dx", "y0", "dy", step.alias("step"), radius.alias("lat_reach"),
+                         P.zone_of("epsg").alias("zone"), P.is_south("epsg").alias("south")).distinct()
+    cells = masked.select("scene_id", "px", "py", "evi").join(broadcast_if_small(scenes), "scene_id")
+    cells = cells.select("*", (F.col("x0") + (F.col("px") + 0.5) * F.col("dx")).alias("cx"),
+                         (F.col("y0") + (F.col("py") + 0.5) * F.col("dy")).alias("cy"))
+    cells = P.inverse_df(cells, "cx", "cy", "zone", "south", "clon", "clat")
+    cells = cells.select("*", (F.col("lat_reach") / F.cos(F.radians("clat"))).alias("lon_reach"))
+    cells = cells.select("*", cells_within("clat", "lat_reach", "step").alias("gy"))
+    cells = cells.select("*", cells_within("clon", "lon_reach", "step").alias("gx"))
+    cells = cells.select("scene_id", "px", "py", "evi", "x0", "dx", "y0", "dy", "zone", "south", "gx", "gy",
+                         ((F.col("gx") + 0.5) * F.col("step")).alias("lon"),
+                         ((F.col("gy") + 0.5) * F.col("step")).alias("lat"))
+    cells = P.forward_df(cells, "lon", "lat", "zone", "south")
+    inside = ((F.floor((F.col("utm_x") - F.col("x0")) / F.col("dx")) == F.col("px"))
+              & (F.floor((F.col("utm_y") - F.col("y0")) / F.col("dy")) == F.col("py")))
+    cells = cells.select("scene_id", "gx", "gy", "lon", "lat", "evi", barrier(inside).alias("inside"))
+    return cells.where("inside").drop("inside")
 
 
 def as_raster(warped: DataFrame, meta: DataFrame, step_deg: float | None = None) -> tuple[DataFrame, DataFrame]:
