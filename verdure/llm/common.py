@@ -37,14 +37,16 @@ def lower_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(ASCII_LOWER).split()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared folder and read it back.
 
     Later steps read the files instead of repeating the work, after the loss of an
     executor too, and Spark knows the true size of the table when it picks a join.
+    Spark reads up to 4,096 rows of a row group at once; for rows of a megabyte, ``group_rows`` keeps the groups short.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write if group_rows is None else df.write.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -33,6 +33,8 @@ from verdure.llm.language_model import mounted, save, shard_of, sums
 from verdure.session import scratch_path, ship_package
 
 SLICE_BYTES = 1 << 19
+# Stored slices that are written and read at once; each takes a few times its bytes of text.
+GROUP_SLICES = 8
 PIECES = re.compile(r"(?= [A-Za-z])(?<=[A-Za-z])")
 # Pairs of token ids in one file of the table that workers map into memory.
 SHARD_PAIRS = 4_000_000
@@ -201,7 +203,7 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id
     kind = docs.schema[id_col].dataType.simpleString()
     doc = ", ".join([f"id: {kind}", *(f"{name}: long" for name in [*FOUND[:4], "n_pieces"]), "groups: string"])
     slices = docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(align, f"docs array<struct<{doc}>>, pieces binary, links binary, sizes binary")
-    return stored(slices, "aligned-texts")
+    return stored(slices, "aligned-texts", group_rows=GROUP_SLICES)
 
 
 def listed(groups: list[bytes], hashed: bool) -> str:
