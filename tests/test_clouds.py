@@ -110,6 +110,15 @@ def test_shadow_matching_finds_the_displaced_object(spark):
     assert len(rows) == len(obj)
 
 
+def test_moved_masks_match_moved_pixels(spark):
+    """Every pixel of a row arrives, for moves in both directions and across several words."""
+    cells = spark.createDataFrame([("s", x, 3) for x in (0, 1, 62, 63, 64, 127, 128, 200)], "scene_id string, px int, py int")
+    moves = spark.createDataFrame([(n,) for n in (-130, -64, -63, -1, 0, 1, 63, 64, 65, 130)], "n int")
+    moved = CL.moved_masks(CL.row_masks(cells, "scene_id").crossJoin(moves), F.col("n"), F.lit(-2))
+    want = {(r.n, r.px + r.n, 1) for r in cells.crossJoin(moves).collect()}
+    assert {(r.n, r.word * 64 + i, r.py) for r in moved.collect() for i in range(64) if r.bits >> i & 1} == want
+
+
 def test_computed_cloud_mask_invariants(spark, root):
     pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
     for kind, sources in (("landsat", ("l7", "l8")), ("sentinel", ("sentinel",))):

@@ -27,9 +27,12 @@ def distinct_pixels(pixels: DataFrame) -> DataFrame:
 
 
 def with_meta(pixels: DataFrame, meta: DataFrame, cols=None) -> DataFrame:
-    """Distinct pixels joined to their scene's metadata (inner: no metadata, no pixel)."""
-    m = meta if cols is None else meta.select("scene_id", *cols)
-    return distinct_pixels(pixels).join(broadcast_if_small(m), "scene_id")
+    """Distinct pixels joined to their scene's metadata (inner: no metadata, no pixel).
+
+    Pixels of other scenes are dropped before the shuffle that removes repeated ones.
+    """
+    m = broadcast_if_small(meta if cols is None else meta.select("scene_id", *cols))
+    return distinct_pixels(pixels.join(m.select("scene_id"), "scene_id", "left_semi")).join(m, "scene_id")
 
 
 def reflectance_columns(df: DataFrame) -> list:
