@@ -32,9 +32,9 @@ from verdure.llm.common import mixed, stored, text_slices
 from verdure.llm.language_model import mounted, save, shard_of, sums
 from verdure.session import scratch_path, ship_package
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 21
 # Stored slices that are written and read at once; each takes a few times its bytes of text.
-GROUP_SLICES = 8
+GROUP_SLICES = 2
 PIECES = re.compile(r"(?= [A-Za-z])(?<=[A-Za-z])")
 # Pairs of token ids in one file of the table that workers map into memory.
 SHARD_PAIRS = 4_000_000
