@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -138,3 +139,12 @@ def test_backlog_keeps_complete_unpublished_scenes(spark):
     (row,) = jobs.unpublished_scenes(lines, objects, ledger("x/other_EVI.tif")).collect()
     assert tuple(row) == ("l8", url, "2019-01-01", "2019-01-02", 2)
     assert jobs.unpublished_scenes(lines, objects, ledger("x/L813904520170304T000000_evi.tif")).isEmpty()
+
+
+def block_join(stats):
+    """How the plan joins cells with the runs of fields."""
+    return re.search(r"(\w+) \[gy#\w+, block#", stats._jdf.queryExecution().executedPlan().toString()).group(1)
+
+
+def test_field_runs_are_not_broadcast(spark, small_root):
+    assert block_join(jobs.field_evi_stats(spark, small_root)) == "SortMergeJoin"

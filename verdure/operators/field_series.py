@@ -55,7 +55,8 @@ def field_runs(fields: DataFrame) -> DataFrame:
 def field_evi_stats(fields: DataFrame, cells: DataFrame) -> DataFrame:
     """Count, mean and spread of the cells inside each field, per scene that has a cell there."""
     blocks = F.sequence(F.floor(F.col("gx0") / BLOCK), F.floor(F.col("gx1") / BLOCK))
-    runs = field_runs(fields).select("*", F.explode(blocks).alias("block"))
+    # Runs hold far more rows than the table of shapes that they come from, so Spark would take them for a small side to broadcast.
+    runs = field_runs(fields).select("*", F.explode(blocks).alias("block")).hint("merge")
     inside = cells.withColumn("block", F.floor(F.col("gx") / BLOCK)).join(runs, ["gy", "block"]).where("gx between gx0 and gx1")
     value = F.col("evi").cast("double")
     return inside.groupBy("field_id", "scene_id").agg(
