@@ -148,3 +148,7 @@ def block_join(stats):
 
 def test_field_runs_are_not_broadcast(spark, small_root):
     assert block_join(jobs.field_evi_stats(spark, small_root)) == "SortMergeJoin"
+
+
+def test_country_report_does_not_broadcast_field_runs(spark, small_root):
+    assert block_join(jobs.country_evi_report(spark, small_root)) == "SortMergeJoin"
