@@ -152,3 +152,7 @@ def test_field_runs_are_not_broadcast(spark, small_root):
 
 def test_country_report_does_not_broadcast_field_runs(spark, small_root):
     assert block_join(jobs.country_evi_report(spark, small_root)) == "SortMergeJoin"
+
+
+def test_time_series_does_not_broadcast_field_runs(spark, small_root):
+    assert block_join(jobs.evi_time_series(spark, small_root)) == "SortMergeJoin"
