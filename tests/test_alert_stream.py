@@ -1,5 +1,6 @@
 """The alert stream gives the batch result for any order of arrival, for repeated pixels and after a restart."""
 
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -37,3 +38,13 @@ def test_alerts_equal_the_batch_result(spark, small_root):
     assert first != expected, "the last delivery must matter"
     assert run(f"{base}/in/*.parquet") == expected
     assert run(f"{base}/in/*.parquet") == expected
+
+
+def test_batches_do_not_broadcast_field_runs(spark, small_root, monkeypatch):
+    plans = []
+    monkeypatch.setattr(SA, "_write", lambda rows, path, *keys, write=SA._write: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, path, *keys)))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fields, scenes = (read_table(spark, small_root, name) for name in ("fields", "field_scenes"))
+    SA.start_alert_stream(spark, f"{small_root}/field_pixels.parquet*", fields, scenes, f"{base}/state", f"{base}/checkpoint").awaitTermination()
+    joins = [join for plan in plans for join in re.findall(r"(\w+) \[gy#\w+, block#", plan)]
+    assert joins and set(joins) == {"SortMergeJoin"}
