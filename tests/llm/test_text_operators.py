@@ -269,6 +269,16 @@ def test_long_dialogues_stay_whole(spark):
             assert r.part == 0 or r.trained[0].start > 1000
 
 
+def test_later_turns_leave_earlier_parts_alone(spark):
+    """The chat turns are made up for the test."""
+    rows = [(1, i, ("ann", "bob")[i % 2], f"line {i}") for i in range(200)]
+    short, long = (spark.createDataFrame(rows[:n], "conv_id long, turn long, role string, text string") for n in (50, 200))
+    first = {r.speaker: r for r in chat.rotate_perspectives(short, whole_bytes=4000).collect()}
+    longer = {r.speaker: r for r in chat.rotate_perspectives(long, whole_bytes=4000).where("part = 0").collect()}
+    for who, view in first.items():
+        assert view.part == 0 and longer[who].text.startswith(view.text) and longer[who].trained[:25] == view.trained
+
+
 def test_weights_meet_their_target(spark):
     sizes = {"big": 900, "mid": 90, "small": 10}
     weights = mixing.source_weights(sizes, max_repeats=3)

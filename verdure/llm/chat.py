@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dialogue of at most this many bytes is one text.  A task holds it several times over while rendering it.
+# A text trains the turns of so many bytes.  A task holds it several times over while rendering it.
 WHOLE_BYTES = 32 << 20
 # What a turn takes in memory besides its text and its speaker's name.
 TURN_BYTES = 64
@@ -25,20 +25,18 @@ def harmless(text: Column) -> Column:
 def in_parts(turns: DataFrame, whole_bytes: int) -> DataFrame:
     """The turns with their ``part`` and whether it is their ``own`` or holds them as context.
 
-    A dialogue within ``whole_bytes`` is part 0.  A larger one is cut at every half of that: each part also holds
-    the half before it and all earlier system turns.
+    One rule holds for all dialogues: a turn belongs to the stretch of ``whole_bytes`` in which it begins.  A part
+    also holds the last half of the stretch before it and all earlier system turns, so what a turn is trained with
+    depends on the turns before it only, however long the dialogue goes on.
     """
     dialogue = Window.partitionBy("conversation", "spread")
     size = F.octet_length("text") + F.octet_length("speaker") + F.lit(TURN_BYTES).cast("long")
-    half = max(whole_bytes // 2, 1)
-    part_at = lambda byte: F.floor(byte / half)
+    part_at = lambda byte: F.floor(byte / whole_bytes)
     measured = turns.withColumn("end", F.sum(size).over(dialogue.orderBy("turn", "speaker", "text").rowsBetween(Window.unboundedPreceding, 0)))
     measured = measured.withColumn("total", F.sum(size).over(dialogue)).withColumn("first", part_at(F.col("end") - size))
-    last = part_at(F.col("end") - 1)
-    places = (
-        F.when(F.col("total") <= whole_bytes, F.array(F.lit(0).cast("long")))
-        .when(F.col("speaker") == SYSTEM, F.sequence("first", part_at(F.col("total") - 1)))
-        .otherwise(F.array_distinct(F.array("first", last, last + 1)))
+    end = F.col("end") - 1
+    places = F.when(F.col("speaker") == SYSTEM, F.sequence("first", part_at(F.col("total") - 1))).otherwise(
+        F.array_distinct(F.array("first", part_at(end), part_at(end + whole_bytes // 2)))
     )
     return measured.select("conversation", "spread", "turn", "speaker", "text", F.posexplode(places).alias("copy", "part")).withColumn("own", F.col("copy") == 0)
 
@@ -59,8 +57,8 @@ def rotate_perspectives(
     A null speaker is called ``unknown``, a null text is empty, and turns without a number, whose place is unknown,
     form texts of their own (``part`` is null).
 
-    Only a dialogue of more than ``whole_bytes`` has parts after 0.  Each of its turns is trained in one part, after
-    at least half of ``whole_bytes`` of the turns before it and all earlier system turns, which the loss leaves out.
+    Each turn is trained in one part, and each part trains ``whole_bytes`` of turns.  Before them it holds half of that of
+    earlier turns and all earlier system turns, which the loss leaves out.
     A part in which a speaker is silent would train nothing and has no row for that speaker.
     """
     speaker = F.coalesce(F.regexp_replace(F.col(speaker_col).cast("string"), r"[\s<>|]+", "_"), F.lit("unknown"))
