@@ -95,13 +95,16 @@ def approx_quantiles(masked: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def scene_cloud_fraction(pixels: DataFrame) -> DataFrame:
-    """Per scene, pixels per cloud class and the share of usable pixels lost to cloud and shadow."""
-    px = R.distinct_pixels(pixels.select("scene_id", "px", "py", "fmask"))
+    """Per scene, pixels per cloud class and the share of usable pixels lost to cloud and shadow.
+
+    The pixels of each class are held as bit masks of 64, in which repeated ones count once.
+    """
     fm = F.col("fmask")
-    counts = [F.count_if(fm == k).alias(n) for k, n in
-              [(0, "fill_px"), (1, "clear_px"), (2, "cloud_px"), (3, "shadow_px"), (4, "snow_px"), (5, "water_px")]]
-    unknown = F.count_if(fm.isNull() | ~fm.between(0, 5)).alias("unknown_px")
-    agg = px.groupBy("scene_id").agg(*counts, unknown)
+    classes = {name: fm == k for k, name in enumerate(["fill_px", "clear_px", "cloud_px", "shadow_px", "snow_px", "water_px"])}
+    classes["unknown_px"] = fm.isNull() | ~fm.between(0, 5)
+    masks = pixels.groupBy("scene_id", "py", S.mask_word("px")).agg(
+        *[F.bit_or(F.when(test, S.mask_bit("px"))).alias(name) for name, test in classes.items()])
+    agg = masks.groupBy("scene_id").agg(*[F.coalesce(F.sum(F.bit_count(name)), F.lit(0)).cast("long").alias(name) for name in classes])
     usable = F.col("clear_px") + F.col("cloud_px") + F.col("shadow_px") + F.col("snow_px") + F.col("water_px")
     frac = F.when(usable > 0, (F.col("cloud_px") + F.col("shadow_px")) / usable)
     return agg.withColumn("cloud_fraction", frac)
