@@ -1,10 +1,12 @@
 """Cloud objects against a brute-force flood fill, block independence, classifier quality law."""
 
+import re
 from collections import deque
 
 from pyspark.sql import functions as F
 
 from verdure.operators import clouds as CL
+from verdure.operators import vegetation as V
 from verdure.sources.tables import read_table
 
 
@@ -129,3 +131,26 @@ def test_computed_cloud_mask_invariants(spark, root):
         assert {r.cloud_class for r in out.select("cloud_class").distinct().collect()} <= {0, 1, 2, 3, 4, 5}
         fill = pixels.filter(F.col("blue") == 0).select("scene_id", "px", "py").distinct()
         assert out.join(fill, ["scene_id", "px", "py"]).filter(F.col("cloud_class") != 0).count() == 0
+
+
+def shuffles_pixels(rows):
+    """Whether the plan shuffles one row per pixel."""
+    return "px#" in "".join(re.findall(r"hashpartitioning\([^)]*\)", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_majority_matches_a_count_of_neighbours_without_shuffling_pixels(spark):
+    places = [(x, y) for x in range(-2, 140) for y in range(5) if (x * 7 + y * 3) % 11]
+    flagged = {(x, y) for x, y in places if (x * x + y) % 5 < 3}
+    rows = [("s", x, y, 2 if (x, y) in flagged else 1) for x, y in places]
+    out = CL.majority_filter_3x3(spark.createDataFrame(rows + rows[:50], "scene_id string, px int, py int, fmask int"))
+    near = lambda x, y: sum((x + i, y + j) in flagged for i in (-1, 0, 1) for j in (-1, 0, 1))
+    assert sorted((r.px, r.py, r.cloud_filtered) for r in out.collect()) == sorted((x, y, near(x, y) >= 5) for x, y in places)
+    assert not shuffles_pixels(out)
+
+
+def test_cloud_fraction_counts_repeated_pixels_once_without_shuffling_them(spark):
+    rows = [("s", x, 0, x % 8 if x % 8 < 7 else None) for x in range(160)]
+    out = V.scene_cloud_fraction(spark.createDataFrame(rows + rows[:70], "scene_id string, px int, py int, fmask int"))
+    r = out.first()
+    assert (r.fill_px, r.clear_px, r.cloud_px, r.shadow_px, r.snow_px, r.water_px, r.unknown_px, r.cloud_fraction) == (20, 20, 20, 20, 20, 20, 40, 0.4)
+    assert not shuffles_pixels(out)
