@@ -109,6 +109,13 @@ def test_large_images_are_decoded_a_row_of_blocks_at_a_time(tmp_path):
     assert peak < 40e6, "the whole image takes 160 MB"
 
 
+def test_bands_of_a_pixel_are_combined_before_the_shuffle(spark):
+    rows = [("s", "l7", 1, 2, band, k) for k, band in enumerate(["B1", "B2", "B3", "B6_VCID_1"])]
+    stacks = RA.stack_bands(spark.createDataFrame(rows, "scene_id string, source string, px int, py int, band string, count int"))
+    assert [tuple(r) for r in stacks.collect()] == [("s", 1, 2, [0, 1, 2, None, None, None], [3, None])]
+    shuffles = re.findall(r"hashpartitioning\([^)]*\)", stacks._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and "band#" not in "".join(shuffles)
+
 
 def test_geographic_mosaic_takes_latest_valid(spark):
     import datetime as dt

@@ -140,11 +140,11 @@ def _stack_expr(stacks: dict):
 def stack_bands(bands: DataFrame) -> DataFrame:
     """Align single-band rows of a scene into reflective and thermal stacks in sensor order.
 
-    A pivot over the known band names (a fixed-width, partially aggregated
-    buffer per pixel) puts each band in its own column; the stacks are then
-    arrays of those columns in the sensor's order, NULL where a band is absent.
+    One aggregation (a fixed-width buffer per pixel) puts each known band in its
+    own column, so the rows of a pixel are combined before they are shuffled; the stacks
+    are then arrays of those columns in the sensor's order, NULL where a band is absent.
     """
-    per_px = bands.groupBy("scene_id", "source", "px", "py").pivot("band", ALL_BANDS).agg(F.first("count"))
+    per_px = bands.groupBy("scene_id", "source", "px", "py").agg(*[F.max(F.when(F.col("band") == b, F.col("count"))).alias(b) for b in ALL_BANDS])
     return per_px.select("scene_id", "px", "py", _stack_expr(REFLECTIVE_STACK).alias("reflective"),
                          _stack_expr(THERMAL_STACK).alias("thermal"))
 
