@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from verdure.operators import metadata as MD
 from verdure.plans.define import write_manifest
 from verdure.sources.scene_index import INDEX_SCHEMA, read_scene_index
@@ -31,6 +33,18 @@ def test_list_objects_reads_names_and_sizes_only(spark):
     assert got == {"scene/a_B1.TIF": 3, "scene/GRANULE/b.jp2": 5, "scene/_hidden": 1, "scene/empty": 0, "top": 2}
 
 
+def test_listing_opens_one_deep_folder_in_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = {f"one/a/b/{k}/{n}" for k in range(6) for n in range(5)}
+    for name in names:
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        open(f"{root}/{name}", "w").close()
+    for place in (f"file://{root}", f"//{root}"):
+        assert {r.key.removeprefix(root.strip("/") + "/") for r in list_objects(spark, place).collect()} == names
+    shared = list_objects(spark, root).select(F.spark_partition_id().alias("task")).distinct()
+    assert shared.count() > 1
+
+
 def test_granule_xml_sun_angles(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # A granule metadata document made up for the test, cut down to the fields that are read.
