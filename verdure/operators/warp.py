@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdure.functions import projection as P
-from verdure.session import broadcast_if_small
+from verdure.session import barrier, broadcast_if_small
 
 METRES_PER_DEGREE = 111320.0
 # A degree of latitude at the equator, where it is shortest.
@@ -25,14 +25,6 @@ def utm_scenes(meta: DataFrame) -> DataFrame:
     return meta.where(F.col("epsg").between(32601, 32660) | F.col("epsg").between(32701, 32760))
 
 
-def barrier(test: Column) -> Column:
-    """``test`` as a generated column: filters on it stay above the projections that it is computed from.
-
-    Spark would otherwise move the filter below them and evaluate the UTM series once more for each use.
-    """
-    return F.explode_outer(F.array(test))
-
-
 def cells_within(centre: str, reach: str, step: str) -> Column:
     """Numbers of the grid cells whose centres lie at most ``reach`` from ``centre``, one row each; NULL if none do."""
     first = F.ceil((F.col(centre) - F.col(reach)) / F.col(step) - 0.5)
