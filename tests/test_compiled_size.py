@@ -23,6 +23,6 @@ def whole_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-@pytest.mark.parametrize("job", [imagery.cloud_temperature_thresholds])
+@pytest.mark.parametrize("job", [imagery.cloud_temperature_thresholds, imagery.mosaic_latest_valid])
 def test_filters_do_not_repeat_the_formulas(spark, small_root, whole_plans, capsys, job):
     assert longest_method(job(spark, small_root), capsys) < LONGEST

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from verdure.functions import keys as K
 from verdure.functions import spectral as S
 from verdure.operators import radiometry as R
-from verdure.session import broadcast_if_small
+from verdure.session import barrier, broadcast_if_small
 
 CLOUD, SHADOW = 2, 3
 QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
@@ -31,7 +31,7 @@ def raw_evi(pixels: DataFrame, meta: DataFrame, keep=()) -> DataFrame:
         s2 = S.count_or_null(band).cast("double")
         bands[band] = F.when(landsat, lnd).otherwise(s2) / 10000.0
     value = S.evi(bands["blue"], bands["red"], bands["nir"])
-    return df.select("scene_id", "px", "py", *keep, value.alias("evi"))
+    return df.select("scene_id", "px", "py", *keep, barrier(value).alias("evi"))
 
 
 def cloud_masked(evi_col, fmask_col, blue_col):
