@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from verdure.operators import clouds as CL
 from verdure.plans import imagery
+from verdure.sources.tables import read_table
 
 # The JVM interprets longer methods, which takes many times as long.
 LONGEST = 8000
@@ -26,3 +28,10 @@ def whole_plans(spark):
 @pytest.mark.parametrize("job", [imagery.cloud_temperature_thresholds, imagery.mosaic_latest_valid])
 def test_filters_do_not_repeat_the_formulas(spark, small_root, whole_plans, capsys, job):
     assert longest_method(job(spark, small_root), capsys) < LONGEST
+
+
+def test_screening_for_cloud_masks_is_compiled(spark, small_root, whole_plans, capsys, monkeypatch):
+    steps = []
+    monkeypatch.setattr(CL, "cut_lineage", lambda df, cut=CL.cut_lineage: (steps.append(df), cut(df))[1])
+    CL.cloud_mask(read_table(spark, small_root, "pixels"), read_table(spark, small_root, "scene_meta"), "landsat")
+    assert longest_method(steps[0], capsys) < LONGEST
