@@ -131,3 +131,12 @@ def test_geographic_mosaic_takes_latest_valid(spark):
                                   ("e", dt.datetime(2018, 5, 1))], "scene_id string, acquired_at timestamp_ntz")
     got = {(r.gx, r.gy): (r.scene_id, round(r.evi, 3)) for r in W.geographic_mosaic(warped, meta).collect()}
     assert got == {(1, 1): ("b", 0.7), (2, 1): ("a", 0.1), (3, 3): ("d", 0.3)}
+
+
+def test_overviews_meet_the_pixels_in_one_join(spark):
+    meta = spark.createDataFrame([("s", 5, 3)], "scene_id string, width int, height int")
+    pixels = spark.createDataFrame([("s", 4, 0, 0.5), ("s", 2, 2, 0.25), ("s", 1, 0, 0.75)], "scene_id string, px int, py int, evi float")
+    levels = RA.overviews(pixels, meta)
+    assert levels._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert levels.count() == 3 * 2 + 2 + 1 + 1 + 1
+    assert sorted(tuple(row) for row in levels.where("evi IS NOT NULL").collect()) == [("s", 2, 1, 1, 0.25), ("s", 2, 2, 0, 0.5), ("s", 4, 1, 0, 0.5)]

@@ -8,6 +8,8 @@ generated by a single task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -111,17 +113,15 @@ def explode_blocks(blocks: DataFrame, size: int = TILE) -> DataFrame:
 
 def overviews(masked: DataFrame, meta: DataFrame, factors=OVERVIEW_FACTORS) -> DataFrame:
     """Reduced levels by nearest-neighbour sampling: each window takes its top-left pixel."""
-    parts = []
-    for f in factors:
-        grid = position_grid(meta, f).select("scene_id", F.lit(f).alias("level"),
-                                             F.col("x").alias("ox"), F.col("y").alias("oy"))
-        sample = masked.filter((F.col("px") % f == 0) & (F.col("py") % f == 0)).select(
-            "scene_id", F.lit(f).alias("level"), (F.col("px") / f).cast("int").alias("ox"),
-            (F.col("py") / f).cast("int").alias("oy"), "evi")
-        parts.append(grid.join(sample, ["scene_id", "level", "ox", "oy"], "left"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    grids = [position_grid(meta, f).select("scene_id", F.lit(f).alias("level"), F.col("x").alias("ox"), F.col("y").alias("oy"))
+             for f in factors]
+    # One pass over the pixels gives the samples of all levels.
+    on = {f: (F.col("px") % f == 0) & (F.col("py") % f == 0) for f in factors}
+    levels = F.array_compact(F.array(*[F.when(test, F.lit(f)) for f, test in on.items()]))
+    sample = masked.filter(reduce(Column.__or__, on.values())).select("scene_id", "px", "py", "evi", F.explode(levels).alias("level")).select(
+        "scene_id", "level", (F.col("px") / F.col("level")).cast("int").alias("ox"),
+        (F.col("py") / F.col("level")).cast("int").alias("oy"), "evi")
+    out = reduce(DataFrame.unionByName, grids).join(sample, ["scene_id", "level", "ox", "oy"], "left")
     return out.select("scene_id", F.col("level").cast("int"), "ox", "oy", F.col("evi").cast("float"))
 
 

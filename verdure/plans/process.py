@@ -168,6 +168,8 @@ def geoprocess(masked: DataFrame, meta: DataFrame, store: str) -> DataFrame:
     the scenes without any cell on the longitude/latitude grid.
     """
     spark = masked.sparkSession
+    # Both the raster and the list of scenes come from these pixels.
+    masked = cut_lineage(masked)
     utm = W.utm_scenes(meta)
     warped = cut_lineage(W.warp_to_wgs84(masked, utm, GRID_STEP_DEG))
     raster, placed = W.as_raster(warped, utm, GRID_STEP_DEG)
