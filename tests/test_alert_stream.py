@@ -48,3 +48,12 @@ def test_batches_do_not_broadcast_field_runs(spark, small_root, monkeypatch):
     SA.start_alert_stream(spark, f"{small_root}/field_pixels.parquet*", fields, scenes, f"{base}/state", f"{base}/checkpoint").awaitTermination()
     joins = [join for plan in plans for join in re.findall(r"(\w+) \[gy#\w+, block#", plan)]
     assert joins and set(joins) == {"SortMergeJoin"}
+
+
+def test_a_scene_is_stored_in_one_file_per_batch(spark, small_root):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fields, scenes, pixels = (read_table(spark, small_root, name) for name in ("fields", "field_scenes", "field_pixels"))
+    pixels.repartition(6).write.parquet(f"{base}/in")
+    SA.start_alert_stream(spark, f"{base}/in", fields, scenes, f"{base}/state", f"{base}/checkpoint").awaitTermination()
+    stored = spark.read.parquet(f"{base}/state/pixels").select("scene_id", F.input_file_name()).distinct().groupBy("scene_id").count()
+    assert {row["count"] for row in stored.collect()} == {1}

@@ -21,6 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from verdure.operators import field_series as FS
+from verdure.operators import vegetation as V
 
 ALERTS = ("field_id bigint, scene_id string, acquired_at timestamp_ntz, mean_evi double, "
           "previous_scene_id string, change double")
@@ -57,7 +58,8 @@ def update(batch: DataFrame, number: int, fields: DataFrame, scenes: DataFrame,
     spark = batch.sparkSession
     stamped = lambda rows: rows.withColumn("batch", F.lit(number).cast("long"))
     received = stamped(batch)
-    _write(received, f"{store}/pixels", "scene_id", "batch")
+    # A scene's pixels are brought together first, or every task would write a file for each scene that it meets.
+    _write(V.spread_by_block(received), f"{store}/pixels", "scene_id", "batch")
     pixels = spark.read.schema(received.schema).parquet(f"{store}/pixels").where(F.col("batch") <= number)
     # Scenes are folders of the store, so only those that this batch touched are read.
     touched = pixels.where(F.col("batch") == number).select("scene_id").distinct()
