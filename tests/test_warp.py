@@ -47,3 +47,13 @@ def test_the_published_raster_is_complete(spark, small_root):
     assert cells.count() == r.width * r.height and cells.where("v != -9999").count() == valid
     assert [e.scene_id for e in spark.read.parquet(f"{store}/errors").collect()] == [second]
     assert {o.level for o in spark.read.parquet(f"{store}/overviews").select("level").distinct().collect()} == {2, 4, 8, 16, 32}
+
+
+def test_files_of_warped_pixels_do_not_multiply_with_tasks(spark):
+    """Three scenes of two blocks each, spread over many tasks, give one file per scene and block at most."""
+    rows = spark.range(0, 6000, 1, 40).select(
+        F.concat(F.lit("s"), F.col("id") % 3).alias("scene_id"), (F.col("id") % 1000 - 500).alias("gx"), F.lit(7).alias("gy"), F.lit(0.5).alias("evi"))
+    store = scratch_path(spark, "warped")
+    W.write_warped(rows, store)
+    written = spark.read.parquet(store)
+    assert len(written.inputFiles()) <= 6 and written.count() == 6000

@@ -61,13 +61,13 @@ def masked_evi(pixels: DataFrame, meta: DataFrame) -> DataFrame:
     return mask_range(apply_cloud_mask(pixels, meta))
 
 
-def spread_by_block(df: DataFrame, block: int = 512) -> DataFrame:
+def spread_by_block(df: DataFrame, block: int = 512, x: str = "px", y: str = "py") -> DataFrame:
     """Hash-partition pixel rows by scene and 512 x 512 block.
 
     Writers partitioned by scene then get several tasks per large scene
     (each writing its own files into the scene's folder) instead of one.
     """
-    return df.repartition("scene_id", F.floor(F.col("px") / block), F.floor(F.col("py") / block))
+    return df.repartition("scene_id", F.floor(F.col(x) / block), F.floor(F.col(y) / block))
 
 
 def write_masked_evi(masked: DataFrame, path: str) -> None:

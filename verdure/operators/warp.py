@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdure.functions import projection as P
-from verdure.session import barrier, broadcast_if_small
+from verdure.operators import vegetation as V
+from verdure.session import barrier, broadcast_if_small, cut_lineage
 
 METRES_PER_DEGREE = 111320.0
 # A degree of latitude at the equator, where it is shortest.
@@ -60,6 +61,14 @@ def warp_to_wgs84(masked: DataFrame, meta: DataFrame, step_deg: float | None = N
     return cells.where("inside").drop("inside")
 
 
+def write_warped(warped: DataFrame, path: str) -> None:
+    """Write the warped pixels with a folder per scene (a rerun replaces them).
+
+    The files grow in number with the rasters, not with scenes times tasks.
+    """
+    V.spread_by_block(warped, x="gx", y="gy").write.mode("overwrite").partitionBy("scene_id").parquet(path)
+
+
 def as_raster(warped: DataFrame, meta: DataFrame, step_deg: float | None = None) -> tuple[DataFrame, DataFrame]:
     """The warped pixels as one north-up raster per scene, with the metadata of the new rasters.
 
@@ -67,7 +76,8 @@ def as_raster(warped: DataFrame, meta: DataFrame, step_deg: float | None = None)
     """
     box = warped.groupBy("scene_id").agg(F.min("gx").alias("gx0"), F.max("gx").alias("gx1"),
                                          F.min("gy").alias("gy0"), F.max("gy").alias("gy1"))
-    box = broadcast_if_small(box)
+    # One row per scene, which every use of the raster needs: the pixels are read for it once.
+    box = broadcast_if_small(cut_lineage(box))
     pixels = warped.join(box, "scene_id").select("scene_id", (F.col("gx") - F.col("gx0")).cast("int").alias("px"),
                                                  (F.col("gy1") - F.col("gy")).cast("int").alias("py"), "evi")
     step = F.abs("dx") / METRES_PER_DEGREE if step_deg is None else F.lit(float(step_deg))

@@ -95,7 +95,7 @@ def process_evi(pixels: DataFrame, meta: DataFrame, objects: DataFrame, source:
         sat = R.saturation_mask(px, m).groupBy("scene_id").agg(F.count_if("saturated").alias("saturated_px"))
         extras.append(sat)
     angles = R.pixel_angles(px, m).groupBy("scene_id").agg(F.max("view_zenith").alias("max_view_zenith"))
-    W.warp_to_wgs84(masked, m).write.mode("overwrite").partitionBy("scene_id").parquet(f"{store}/warped")
+    W.write_warped(W.warp_to_wgs84(masked, m), f"{store}/warped")
     # Everything that is published comes from the reprojected raster.
     warped = masked.sparkSession.read.parquet(f"{store}/warped").withColumn(
         "scene_id", F.col("scene_id").cast("string"))
