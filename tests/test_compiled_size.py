@@ -5,7 +5,7 @@ import re
 import pytest
 
 from verdure.operators import clouds as CL
-from verdure.plans import imagery
+from verdure.plans import imagery, process
 from verdure.sources.tables import read_table
 
 # The JVM interprets longer methods, which takes many times as long.
@@ -25,7 +25,7 @@ def whole_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-@pytest.mark.parametrize("job", [imagery.cloud_temperature_thresholds, imagery.mosaic_latest_valid])
+@pytest.mark.parametrize("job", [imagery.cloud_temperature_thresholds, imagery.mosaic_latest_valid, process.mosaic_wgs84])
 def test_filters_do_not_repeat_the_formulas(spark, small_root, whole_plans, capsys, job):
     assert longest_method(job(spark, small_root), capsys) < LONGEST
 

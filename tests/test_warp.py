@@ -57,3 +57,14 @@ def test_files_of_warped_pixels_do_not_multiply_with_tasks(spark):
     W.write_warped(rows, store)
     written = spark.read.parquet(store)
     assert len(written.inputFiles()) <= 6 and written.count() == 6000
+
+
+def test_the_mosaic_takes_the_latest_valid_value(spark):
+    """Equal times go to the smaller scene id, and a masked value never wins."""
+    meta = spark.createDataFrame([("a", dt.datetime(2018, 1, 1)), ("b", dt.datetime(2019, 1, 1)), ("c", dt.datetime(2019, 1, 1))],
+                                 "scene_id string, acquired_at timestamp_ntz")
+    warped = spark.createDataFrame([("a", 1, 1, 0.1), ("b", 1, 1, 0.2), ("c", 1, 1, 0.3), ("a", 2, 1, 0.4), ("b", 2, 1, None), ("c", 3, 1, None)],
+                                   "scene_id string, gx bigint, gy bigint, evi double")
+    mosaic = W.geographic_mosaic(warped, meta)
+    assert sorted(map(tuple, mosaic.collect())) == [(1, 1, 0.2, "b"), (2, 1, 0.4, "a")]
+    assert "SortAggregate" not in mosaic._jdf.queryExecution().executedPlan().toString()

@@ -22,8 +22,13 @@ QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
 
 
 def raw_evi(pixels: DataFrame, meta: DataFrame, keep=()) -> DataFrame:
-    """EVI of every distinct pixel with metadata, before masking (double precision)."""
-    df = R.with_meta(pixels, meta, ["source", "refl_mult", "refl_add", "sun_elevation"])
+    """EVI of every distinct pixel with metadata, before masking (double precision).
+
+    Repeated pixels are removed after the formula: one value is shuffled instead of the bands, and steps
+    that follow aren't compiled into one method with it.
+    """
+    scenes = broadcast_if_small(meta.select("scene_id", "source", "refl_mult", "refl_add", "sun_elevation"))
+    df = pixels.join(scenes, "scene_id")
     landsat = F.col("source").isin(*R.LANDSAT)
     bands = {}
     for band in ("blue", "red", "nir"):
@@ -31,7 +36,7 @@ def raw_evi(pixels: DataFrame, meta: DataFrame, keep=()) -> DataFrame:
         s2 = S.count_or_null(band).cast("double")
         bands[band] = F.when(landsat, lnd).otherwise(s2) / 10000.0
     value = S.evi(bands["blue"], bands["red"], bands["nir"])
-    return df.select("scene_id", "px", "py", *keep, barrier(value).alias("evi"))
+    return R.distinct_pixels(df.select("scene_id", "px", "py", *keep, barrier(value).alias("evi")))
 
 
 def cloud_masked(evi_col, fmask_col, blue_col):

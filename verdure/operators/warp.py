@@ -9,7 +9,7 @@ line up and a mosaic is a plain aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdure.functions import projection as P
@@ -89,11 +89,13 @@ def as_raster(warped: DataFrame, meta: DataFrame, step_deg: float | None = None)
 
 
 def geographic_mosaic(warped: DataFrame, meta: DataFrame) -> DataFrame:
-    """Latest valid value per global grid cell across scenes, ties to the smaller scene id."""
-    m = broadcast_if_small(meta.select(
-        "scene_id", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', acquired_at)")
-        .alias("t_us")))
-    v = warped.filter(F.col("evi").isNotNull()).join(m, "scene_id")
-    agg = v.groupBy("gx", "gy").agg(F.min_by(F.struct("evi", "scene_id"),
-                                             F.struct((-F.col("t_us")).alias("n"), "scene_id")).alias("w"))
-    return agg.select("gx", "gy", F.col("w.evi").alias("evi"), F.col("w.scene_id").alias("scene_id"))
+    """Latest valid value per global grid cell across scenes, ties to the smaller scene id.
+
+    Scenes are numbered from the latest to the oldest, one row each.  Cells then compare
+    single numbers, which Spark aggregates by hashing; times and names would have to be sorted.
+    """
+    age = F.row_number().over(Window.orderBy(F.desc_nulls_first("acquired_at"), "scene_id"))
+    scenes = broadcast_if_small(cut_lineage(meta.select("scene_id", age.alias("age"))))
+    valid = warped.filter(F.col("evi").isNotNull()).join(scenes, "scene_id")
+    latest = valid.groupBy("gx", "gy").agg(F.min_by("evi", "age").alias("evi"), F.min("age").alias("age"))
+    return latest.join(scenes, "age").select("gx", "gy", "evi", "scene_id")

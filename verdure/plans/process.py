@@ -236,5 +236,6 @@ def mosaic_wgs84(spark: SparkSession, root: str) -> DataFrame:
     aggregation keyed on the cell.
     """
     pixels, meta = read_table(spark, root, "pixels"), read_table(spark, root, "scene_meta")
-    warped = W.warp_to_wgs84(V.masked_evi(pixels, meta), meta, step_deg=MOSAIC_STEP_DEG)
-    return W.geographic_mosaic(warped, meta)
+    # Masked pixels can't win a cell, so they need no place on the grid.
+    valid = V.masked_evi(pixels, meta).where("evi IS NOT NULL")
+    return W.geographic_mosaic(W.warp_to_wgs84(valid, meta, step_deg=MOSAIC_STEP_DEG), meta)
